@@ -168,3 +168,23 @@ chi_stats AS (
          CAST(n AS BIGINT) AS n
   FROM chi_raw
 )"""
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def reason_category_sql(col: str) -> str:
+    """Reference SQL for the cause-of-death keyword rules."""
+    from claimlens.functions.rules import REASON_RULES
+    text = f"lower({col})"
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({text}, {_quote(w)})" for w in words) + f" THEN {_quote(label)}"
+        for label, words in REASON_RULES)
+    return f"CASE {whens} WHEN {text} = 'unknown' THEN 'Unknown' ELSE 'Other' END"
+
+
+def map_sql(col: str, mapping: dict, default: str = "Other") -> str:
+    """Reference SQL for an exact-match lookup with a default."""
+    whens = " ".join(f"WHEN {col} = {_quote(k)} THEN {_quote(v)}" for k, v in mapping.items())
+    return f"CASE {whens} ELSE {_quote(default)} END"
