@@ -34,23 +34,27 @@ def with_buckets(df: DataFrame, group: Sequence[str], order_col: str,
 
 def running_totals(df: DataFrame, group: Sequence[str], order_col: str, cols: Sequence[str],
                    descending: bool = True, buckets: int = DEFAULT_BUCKETS,
-                   lead_cols: Sequence[str] = ()) -> DataFrame:
+                   lead_cols: Sequence[str] = (), tiebreak: str | None = None) -> DataFrame:
     """Add ``cum_<c>`` for every c in ``cols``: the sum of ``c`` over rows of the group at
     or before this row in the order of ``order_col`` (descending by default).
 
-    ``df`` must have one row per (group, order value).  For every c in ``lead_cols`` the
+    ``df`` must have one row per (group, order value), or per (group, order value,
+    ``tiebreak``) when a tie-break column is given.  For every c in ``lead_cols`` the
     value of c in the next row of the order is added as ``next_<c>`` (null for the last).
     """
     group = list(group)
     keyed = with_buckets(df, group, order_col, buckets)
     gb = [*group, "_bucket"]
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    row_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    row_order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
+    if tiebreak:
+        row_order.append(F.col(tiebreak).desc() if descending else F.col(tiebreak).asc())
 
     # Per-bucket totals, and the first row of each bucket for lead values across edges.
     first = F.max_by if descending else F.min_by
+    first_key = F.struct(order_col, tiebreak) if tiebreak else F.col(order_col)
     bucket_aggs = [F.sum(c).alias(f"_tot_{c}") for c in cols]
-    bucket_aggs += [first(F.col(c), F.col(order_col)).alias(f"_first_{c}") for c in lead_cols]
+    bucket_aggs += [first(F.col(c), first_key).alias(f"_first_{c}") for c in lead_cols]
     per_bucket = keyed.groupBy(*gb).agg(*bucket_aggs)
     w_buckets = Window.partitionBy(*group).orderBy(bucket_order)
     before = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,7 +63,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order_col: str, cols: Se
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols],
         *[F.lead(f"_first_{c}").over(w_buckets).alias(f"_nextb_{c}") for c in lead_cols])
 
-    w_rows = Window.partitionBy(*gb).orderBy(row_order)
+    w_rows = Window.partitionBy(*gb).orderBy(*row_order)
     upto = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = keyed.join(offsets, gb)
     out = out.withColumns({f"cum_{c}": F.col(f"_off_{c}") + F.sum(c).over(upto) for c in cols})
@@ -69,10 +73,12 @@ def running_totals(df: DataFrame, group: Sequence[str], order_col: str, cols: Se
 
 
 def row_position(df: DataFrame, group: Sequence[str], order_col: str, descending: bool = True,
-                 buckets: int = DEFAULT_BUCKETS, name: str = "position") -> DataFrame:
-    """1-based position of each row within its group in the order of ``order_col``
-    (values unique within a group), computed with bucketed offsets."""
+                 buckets: int = DEFAULT_BUCKETS, name: str = "position",
+                 tiebreak: str | None = None) -> DataFrame:
+    """1-based position of each row within its group in the order of ``order_col`` (then
+    ``tiebreak``), computed with bucketed offsets."""
     counted = df.withColumn("_one", F.lit(1))
-    out = running_totals(counted, group, order_col, ["_one"], descending, buckets)
+    out = running_totals(counted, group, order_col, ["_one"], descending, buckets,
+                         tiebreak=tiebreak)
     return out.withColumn(name, F.col("cum__one").cast("int")).drop("_one", "cum__one")
 

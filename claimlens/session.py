@@ -59,3 +59,39 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     key = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/claimlens/{tag}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the claimlens package importable in Python workers (as ``--py-files`` does).
+
+    Only the few operators that run Python inside tasks need it.  The package is zipped
+    once per application and handed to ``SparkContext.addPyFile``, which copies it to
+    every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_claimlens_shipped", False):
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="claimlens-py-"), "claimlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._claimlens_shipped = True
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the SparkContext's checkpoint folder at the shared root (once) and return it,
+    so ``DataFrame.checkpoint()`` writes to storage every executor can read."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
