@@ -118,6 +118,17 @@ def clean_claims(current: DataFrame, exact_median: bool = True) -> DataFrame:
     return impute_median(parsed, ["sum_assured", "pi_annual_income"], exact=exact_median)
 
 
+def clean_with_medians(current: DataFrame, sum_assured_median: float | None,
+                       income_median: float | None) -> DataFrame:
+    """Cleaned claims from current records with given fill values for the amounts (used
+    when the medians are kept up to date elsewhere, as in the streaming intake)."""
+    parsed = parse_claim(current)
+    return parsed.withColumns({
+        "sum_assured": F.coalesce(F.col("sum_assured"), F.lit(sum_assured_median).cast("double")),
+        "pi_annual_income": F.coalesce(F.col("pi_annual_income"), F.lit(income_median).cast("double")),
+    })
+
+
 def cleaned_claims_from_feed(feed: DataFrame) -> DataFrame:
     """Cleaned claims straight from claim_feed records."""
     return clean_claims(current_rows(feed))

@@ -60,9 +60,15 @@ def contingency_table(df: DataFrame, factors: Sequence[str] = SCREEN_FACTORS,
     A factor's levels and outcomes are those seen among its rows with both values
     present; every level x outcome cell appears, with n = 0 when no row has it.
     """
-    g = [*by, "factor"]
     counts = (factor_levels(df, factors, by, outcome)
-              .groupBy(*g, "level", "outcome").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*by, "factor", "level", "outcome").agg(F.count(F.lit(1)).alias("n")))
+    return zero_fill(counts, by)
+
+
+def zero_fill(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Complete positive cell counts to every level x outcome cell of each factor."""
+    g = [*by, "factor"]
+    counts = counts.where(F.col("n") > 0)
     levels = counts.select(*g, "level").distinct()
     outcomes = counts.select(*g, "outcome").distinct()
     return (levels.join(outcomes, g)
