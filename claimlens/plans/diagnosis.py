@@ -43,8 +43,7 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each screened factor against the claim status."""
-    table = screen.contingency_table(binned_claims(spark, data_dir), screen.SCREEN_FACTORS)
-    return screen.chi_square(table)
+    return screen.chi_square(screen.cell_counts(binned_claims(spark, data_dir), screen.SCREEN_FACTORS))
 
 
 def bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
