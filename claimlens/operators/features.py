@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimlens.functions import features as fx
 from claimlens.functions.bins import AGE_BINS
 from claimlens.functions.rules import classify_keywords, lookup_occupation, lookup_region
+from claimlens.session import ensure_checkpoint_dir
 
 # Text columns coded as integers for the models, in feature order.
 ENCODED = ["pi_gender", "zone", "payment_mode", "early_non", "medical_nonmed", "early_medical",
@@ -60,57 +61,91 @@ def derived_columns(cleaned: DataFrame) -> DataFrame:
     })
 
 
-def value_counts_table(df: DataFrame, col: str) -> DataFrame:
-    """(value, count) of every non-null value of ``col``."""
-    return (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_value"))
-              .agg(F.count(F.lit(1)).alias("_count")))
-
-
-def frequency_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
-    """Add ``<col><suffix>``: how many rows share the row's value (null stays null)."""
+# Dictionaries with at most this many entries are broadcast to the joins that use them;
+# larger ones are joined with a shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, rows: int,
+                    how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a dictionary of ``rows`` entries, broadcasting it only when that checked size
+    is small; a larger dictionary is joined with a shuffle."""
+    return fact.join(F.broadcast(dictionary) if rows <= max_rows else dictionary, on, how)
+
+
+def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
+                  null_text: str = NULL_TEXT) -> DataFrame:
+    """One dictionary (column, value, code, count) for label codes and frequencies.
+
+    For ``coded`` columns nulls become ``null_text`` and values are coded 0.. in Unicode
+    code point order (Spark compares UTF-8 bytes, which orders by code point).  For
+    ``counted`` columns ``count`` is the number of rows with the value (nulls excluded).
+    Built from one aggregate over the unpivoted columns; the window that numbers values
+    is partitioned by column and runs over distinct values only.
+    """
+    pairs = ([F.struct(F.lit(c).alias("column"), F.lit("code").alias("kind"),
+                       F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias("value"))
+              for c in coded]
+             + [F.struct(F.lit(c).alias("column"), F.lit("count").alias("kind"),
+                         F.col(c).cast("string").alias("value")) for c in counted])
+    values = (df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+                .groupBy("column", "kind", "value").agg(F.count(F.lit(1)).alias("count")))
+    w = Window.partitionBy("column", "kind").orderBy("value")
+    return values.withColumn("code", F.when(F.col("kind") == "code",
+                                            (F.row_number().over(w) - 1).cast("int")))
+
+
+def apply_encodings(df: DataFrame, encodings: DataFrame, coded: Sequence[str],
+                    counted: Sequence[str], null_text: str = NULL_TEXT) -> DataFrame:
+    """Add ``<col>_code`` for coded columns and ``<col>_freq`` for counted ones."""
+    sizes = {(r.column, r.kind): r.n for r in
+             encodings.groupBy("column", "kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
-    for c in cols:
-        counts = value_counts_table(df, c).withColumnRenamed("_count", f"{c}{suffix}")
-        out = out.join(counts, out[c] == counts["_value"], "left").drop("_value")
+    for c in coded:
+        d = (encodings.where((F.col("column") == c) & (F.col("kind") == "code"))
+             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_code")))
+        key = F.coalesce(F.col(c).cast("string"), F.lit(null_text))
+        out = join_dictionary(out, d, key == F.col(f"_v_{c}"), sizes.get((c, "code"), 0)).drop(f"_v_{c}")
+    for c in counted:
+        d = (encodings.where((F.col("column") == c) & (F.col("kind") == "count"))
+             .select(F.col("value").alias(f"_v_{c}"), F.col("count").alias(f"{c}_freq")))
+        out = join_dictionary(out, d, F.col(c).cast("string") == F.col(f"_v_{c}"),
+                              sizes.get((c, "count"), 0)).drop(f"_v_{c}")
     return out
 
 
-def fit_label_codes(df: DataFrame, cols: Sequence[str], null_text: str = NULL_TEXT) -> DataFrame:
-    """Dictionary (column, value, code): each column's distinct values, nulls as
-    ``null_text``, coded 0.. in Unicode code point order (Spark compares UTF-8 bytes,
-    which orders strings by code point)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"),
-                               F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias("value"))
-                      for c in cols])
-    distinct = df.select(F.inline(pairs)).distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+def encode(df: DataFrame, coded: Sequence[str] = (), counted: Sequence[str] = ()) -> DataFrame:
+    """Fit and apply label codes and frequency counts.  The input is materialised once
+    (reliable checkpoint) so fitting and applying do not recompute it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    encodings = fit_encodings(df, coded, counted).checkpoint()
+    return apply_encodings(df, encodings, coded, counted)
 
 
-def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str],
-                      suffix: str = "_code", null_text: str = NULL_TEXT) -> DataFrame:
-    """Add ``<col><suffix>`` with the dictionary code of each column's value."""
-    out = df
-    for c in cols:
-        d = (codes.where(F.col("column") == c)
-             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")))
-        key = F.coalesce(F.col(c).cast("string"), F.lit(null_text))
-        out = out.join(d, key == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
-    return out
+def frequency_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_freq``: how many rows share the row's value (null stays null)."""
+    return encode(df, counted=cols)
+
+
+def label_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_code``: the value's position among the column's sorted distinct values."""
+    return encode(df, coded=cols)
 
 
-def label_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
-    return apply_label_codes(df, fit_label_codes(df, cols), cols, suffix)
+def fit_label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The label-code dictionary (column, value, code) of ``cols``."""
+    return fit_encodings(df, cols, []).select("column", "value", "code")
 
 
 def unencoded_table(cleaned: DataFrame) -> DataFrame:
-    """Cleaned claims with every derived column and the frequency encodings."""
-    return frequency_encode(derived_columns(cleaned), ["payment_mode", "zone"])
+    """Cleaned claims with every derived column (frequency columns not yet added)."""
+    return derived_columns(cleaned)
 
 
 def model_table(cleaned: DataFrame) -> DataFrame:
     """Derived columns plus frequency encodings and label codes for all claims."""
-    return label_encode(unencoded_table(cleaned), ENCODED)
+    return encode(derived_columns(cleaned), ENCODED, ["payment_mode", "zone"])
 
 
 def feature_table(cleaned: DataFrame) -> DataFrame:
@@ -126,10 +161,13 @@ def feature_table(cleaned: DataFrame) -> DataFrame:
 
 def select_features(modelling: DataFrame, excluded: Sequence[str] = EXCLUDED) -> DataFrame:
     """Feature columns of a modelling table chosen by exclusion, in table order, with
-    ``encoded`` true for text columns (those that need label codes)."""
+    ``encoded`` true for text columns (those that need label codes).  Frequency columns
+    follow the derived ones, as the encoder appends them."""
     spark = modelling.sparkSession
-    rows = [(f.name, f.dataType.typeName() == "string") for f in modelling.schema.fields
-            if f.name not in excluded]
+    fields = [(f.name, f.dataType.typeName() == "string") for f in modelling.schema.fields]
+    fields += [(f"{c}_freq", False) for c in ("payment_mode", "zone")
+               if f"{c}_freq" not in modelling.columns]
+    rows = [(name, enc) for name, enc in fields if name not in excluded]
     listing = spark.createDataFrame([(i + 1, name, enc) for i, (name, enc) in enumerate(rows)],
                                     "position int, feature string, encoded boolean")
     return listing
