@@ -53,3 +53,23 @@ def test_matches_reference_sql(spark, folder, name, job, sql, keys):
     got = job(spark, d).toPandas()
     exp = duck(d).sql(sql).df()
     assert_same_rows(got, exp, keys, rel=1e-9, tolerances={"p_value": 1e-12})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_median_within_rank_window(spark, folder):
+    import math
+    d = data_dir(folder)
+    got = cleaning.approx_median_impute(spark, d).toPandas()
+    parsed = duck(d).sql(cleaning.PARSE_AMOUNT_SQL).df()
+    for col, fill in (("pi_annual_income", "income_fill"), ("sum_assured", "sum_assured_fill")):
+        values = sorted(v for v in parsed[col] if v == v and v is not None)
+        n = len(values)
+        lo, hi = math.floor(0.49 * n), math.ceil(0.51 * n)
+        allowed = set(values[max(lo, 1) - 1:hi])
+        fills = set(got[fill])
+        assert len(fills) == 1 and fills.pop() in allowed
+        # Non-null values are never changed; nulls take the fill.
+        merged = got.merge(parsed, on="policy_no", suffixes=("", "_raw"))
+        present = merged[f"{col}_raw"].notna()
+        assert (merged.loc[present, col] == merged.loc[present, f"{col}_raw"]).all()
+        assert (merged.loc[~present, col] == merged.loc[~present, fill]).all()
