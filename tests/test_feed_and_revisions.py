@@ -3,7 +3,7 @@
 import pytest
 
 from claimlens.operators import revisions as rv
-from claimlens.plans import feed_reports, revisions
+from claimlens.plans import audits, feed_reports, revisions
 from compare import assert_same_rows
 from conftest import data_dir, duck
 
@@ -14,6 +14,10 @@ CASES = [
      ["policy_no"]),
     ("feed_quality_report", feed_reports.feed_quality_report, feed_reports.FEED_QUALITY_REPORT_SQL,
      ["column_name"]),
+    ("reviewer_reversal_rates", audits.reviewer_reversal_rates, audits.REVIEWER_REVERSAL_RATES_SQL,
+     ["review_level", "reviewer_code"]),
+    ("late_delivery_report", audits.late_delivery_report, audits.LATE_DELIVERY_REPORT_SQL,
+     ["zone", "month"]),
 ]
 
 
