@@ -122,7 +122,9 @@ def rate_vs_baseline(binned: DataFrame) -> DataFrame:
 
 
 def sort_by_rate(cleaned: DataFrame, col: str = "zone") -> DataFrame:
-    """Levels of ``col`` ranked from lowest to highest approval rate (ties by text)."""
+    """Levels of ``col`` ranked from lowest to highest approval rate (ties by text).
+
+    The ranking window sees one aggregated row per level, never claim rows."""
     rates = (cleaned.where(F.col(col).isNotNull()).groupBy(col)
              .agg(F.avg("claim_status").cast("double").alias("rate"), F.count(F.lit(1)).alias("n")))
     w = Window.orderBy("rate", col)

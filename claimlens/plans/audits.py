@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators.intake import APPROVED, REPUDIATED
+from claimlens.operators.intake import APPROVED, REPUDIATED, binary_label
 from claimlens.plans.common import CLEANED_CLAIMS_SQL, cleaned_claims
 from claimlens.sources.tables import read_claim_feed, read_revisions
 
@@ -53,7 +53,7 @@ def late_delivery_report(spark: SparkSession, data_dir: str, late_days: int = LA
              .select("policy_no", "r.*")
              .where(F.col("zone").isNotNull()))
     late = (F.unix_micros("landed_at") - F.unix_micros("decided_at")) >= late_days * 86400 * 1_000_000
-    approved = (F.col("policy_status") == APPROVED).cast("int")
+    approved = binary_label("policy_status")
     return (first.groupBy("zone", F.date_trunc("month", "decided_at").cast("date").alias("month"))
             .agg(F.count(F.lit(1)).alias("decided"), F.count_if(late).alias("late"),
                  F.avg(approved).cast("double").alias("approval_rate"),
@@ -84,8 +84,8 @@ WITH first_rows AS (
     FROM claim_feed WHERE decided_at IS NOT NULL) WHERE rn = 1 AND zone IS NOT NULL
 )
 SELECT zone, CAST(date_trunc('month', decided_at) AS DATE) AS month, count(*) AS decided,
-       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(decided_at) >= {LATE_DAYS} * 86400 * 1000000) AS late,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(decided_at) >= {LATE_DAYS * 86400 * 1_000_000}) AS late,
        avg(CASE WHEN policy_status = 'Approved Death Claim' THEN 1 ELSE 0 END) AS approval_rate,
        avg(CASE WHEN policy_status = 'Approved Death Claim' THEN 1 ELSE 0 END)
-         FILTER (WHERE epoch_us(landed_at) - epoch_us(decided_at) >= {LATE_DAYS} * 86400 * 1000000) AS late_approval_rate
+         FILTER (WHERE epoch_us(landed_at) - epoch_us(decided_at) >= {LATE_DAYS * 86400 * 1_000_000}) AS late_approval_rate
 FROM first_rows GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a reference query result."""
+"""Order-insensitive comparison of a Spark result with the result of its SQL statement."""
 
 from __future__ import annotations
 
