@@ -92,19 +92,26 @@ def impute_median(df: DataFrame, cols: Sequence[str], exact: bool = True,
 
 
 def parse_claim(current: DataFrame) -> DataFrame:
-    """Parse amounts, flag missing income, fill the reason and label the outcome."""
-    return current.select(
-        "policy_no", "pi_name", "pi_gender",
-        parse_amount("sum_assured").alias("sum_assured"),
-        "zone", "payment_mode", "early_non", "pi_occupation", "medical_nonmed", "pi_state",
-        F.coalesce(F.col("reason_for_claim"), F.lit("Unknown")).alias("reason_for_claim"),
-        "pi_age",
-        parse_amount("pi_annual_income").alias("pi_annual_income"),
-        "policy_status",
-        parse_amount("pi_annual_income").isNull().cast("int").alias("income_missing"),
-        binary_label("policy_status").alias("claim_status"),
-        "decided_at",
-    )
+    """Parse amounts, flag missing income, fill the reason and label the outcome.
+
+    Works on any subset of the record columns: derived columns appear when their source
+    column is present, so jobs that need few columns read only those.
+    """
+    present = set(current.columns)
+    derived = {
+        "sum_assured": parse_amount("sum_assured"),
+        "reason_for_claim": F.coalesce(F.col("reason_for_claim"), F.lit("Unknown")),
+        "pi_annual_income": parse_amount("pi_annual_income"),
+        "income_missing": parse_amount("pi_annual_income").isNull().cast("int"),
+        "claim_status": binary_label("policy_status"),
+    }
+    sources = {"income_missing": "pi_annual_income", "claim_status": "policy_status"}
+    cols = []
+    for name in CLEANED_COLUMNS:
+        if sources.get(name, name) not in present:
+            continue
+        cols.append(derived[name].alias(name) if name in derived else F.col(name))
+    return current.select(*cols)
 
 
 def clean_claims(current: DataFrame, exact_median: bool = True) -> DataFrame:
@@ -115,7 +122,8 @@ def clean_claims(current: DataFrame, exact_median: bool = True) -> DataFrame:
     claim_status is the binary label.  Every other column passes through unchanged.
     """
     parsed = parse_claim(current)
-    return impute_median(parsed, ["sum_assured", "pi_annual_income"], exact=exact_median)
+    amounts = [c for c in ("sum_assured", "pi_annual_income") if c in parsed.columns]
+    return impute_median(parsed, amounts, exact=exact_median) if amounts else parsed
 
 
 def clean_with_medians(current: DataFrame, sum_assured_median: float | None,
@@ -129,6 +137,14 @@ def clean_with_medians(current: DataFrame, sum_assured_median: float | None,
     })
 
 
-def cleaned_claims_from_feed(feed: DataFrame) -> DataFrame:
-    """Cleaned claims straight from claim_feed records."""
+def cleaned_claims_from_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned claims straight from claim_feed records.
+
+    With ``columns`` only those record columns (plus the policy and the ordering keys)
+    are carried, so the scan reads only them; since the ordering keys identify a record,
+    the choice of current record does not change.
+    """
+    if columns is not None:
+        keep = dict.fromkeys(["policy_no", *CURRENT_ORDER, *columns])
+        feed = feed.select(*[c for c in keep if c in feed.columns])
     return clean_claims(current_rows(feed))

@@ -29,15 +29,15 @@ HIGH_RISK = 0.01
 
 
 def with_bins(cleaned: DataFrame) -> DataFrame:
-    """Add the age, income and cover groups and their 1-based orders."""
-    return cleaned.withColumns({
-        AGE_BINS.name: AGE_BINS.label("pi_age"),
-        AGE_BINS.order_name: AGE_BINS.order("pi_age"),
-        INCOME_BINS.name: INCOME_BINS.label("pi_annual_income"),
-        INCOME_BINS.order_name: INCOME_BINS.order("pi_annual_income"),
-        SUM_ASSURED_BINS.name: SUM_ASSURED_BINS.label("sum_assured"),
-        SUM_ASSURED_BINS.order_name: SUM_ASSURED_BINS.order("sum_assured"),
-    })
+    """Add the age, income and cover groups and their 1-based orders (for the source
+    columns present)."""
+    bins = {}
+    for binning, source in ((AGE_BINS, "pi_age"), (INCOME_BINS, "pi_annual_income"),
+                            (SUM_ASSURED_BINS, "sum_assured")):
+        if source in cleaned.columns:
+            bins[binning.name] = binning.label(source)
+            bins[binning.order_name] = binning.order(source)
+    return cleaned.withColumns(bins)
 
 
 def factor_levels(df: DataFrame, factors: Sequence[str], by: Sequence[str] = (),

@@ -26,7 +26,7 @@ LATE_DAYS = 30
 def reviewer_reversal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review level and reviewer: revisions of cleaned claims, and how many turned an
     approval into a repudiation or a repudiation into an approval (exact status texts)."""
-    claims = cleaned_claims(spark, data_dir).select(
+    claims = cleaned_claims(spark, data_dir, ["policy_status"]).select(
         "policy_no", F.col("policy_status").alias("feed_status"))
     revs = (read_revisions(spark, data_dir).dropDuplicates(["revision_id"])
             .where(F.col("new_status").isNotNull())

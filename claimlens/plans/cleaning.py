@@ -24,20 +24,21 @@ def claims_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def parse_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both amounts of each current record parsed to numbers (zero and junk null)."""
-    cur = current_claims(spark, data_dir)
+    cur = current_claims(spark, data_dir, AMOUNTS)
     return cur.select("policy_no", parse_amount_col("sum_assured").alias("sum_assured"),
                       parse_amount_col("pi_annual_income").alias("pi_annual_income"))
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cause of death and occupation filled with 'Unknown'."""
-    cur = current_claims(spark, data_dir).select("policy_no", "reason_for_claim", "pi_occupation")
+    cur = current_claims(spark, data_dir, ["reason_for_claim", "pi_occupation"]).select(
+        "policy_no", "reason_for_claim", "pi_occupation")
     return intake.fill_constant(cur, ["reason_for_claim", "pi_occupation"], "Unknown")
 
 
 def missing_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 where the annual income is missing after parsing, before imputation."""
-    cur = current_claims(spark, data_dir)
+    cur = current_claims(spark, data_dir, ["pi_annual_income"])
     return cur.select("policy_no",
                       parse_amount_col("pi_annual_income").isNull().cast("int").alias("income_missing"))
 
@@ -63,7 +64,7 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """claim_status 1 only for the exact approved status text."""
-    cur = current_claims(spark, data_dir)
+    cur = current_claims(spark, data_dir, ["policy_status"])
     return cur.select("policy_no", "policy_status",
                       intake.binary_label("policy_status").alias("claim_status"))
 
@@ -71,20 +72,20 @@ def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_segment(spark: SparkSession, data_dir: str, column: str = "pi_gender",
                    value: str = "F") -> DataFrame:
     """Cleaned claims of one segment (by default female insured persons)."""
-    return (cleaned_claims(spark, data_dir).where(F.col(column) == F.lit(value))
+    return (cleaned_claims(spark, data_dir, [column, "policy_status"]).where(F.col(column) == F.lit(value))
             .select("policy_no", column, "claim_status"))
 
 
 def bin_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age group and its order for each cleaned claim."""
-    cc = cleaned_claims(spark, data_dir)
+    cc = cleaned_claims(spark, data_dir, ["pi_age"])
     return cc.select("policy_no", "pi_age", AGE_BINS.label("pi_age").alias("age_group"),
                      AGE_BINS.order("pi_age").alias("age_order"))
 
 
 def bin_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income group (of the imputed income) and its order for each cleaned claim."""
-    cc = cleaned_claims(spark, data_dir)
+    cc = cleaned_claims(spark, data_dir, ["pi_annual_income"])
     return cc.select("policy_no", "pi_annual_income",
                      INCOME_BINS.label("pi_annual_income").alias("income_group"),
                      INCOME_BINS.order("pi_annual_income").alias("income_order"))
@@ -92,7 +93,7 @@ def bin_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bin_sum_assured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cover group (of the imputed cover) and its order for each cleaned claim."""
-    cc = cleaned_claims(spark, data_dir)
+    cc = cleaned_claims(spark, data_dir, ["sum_assured"])
     return cc.select("policy_no", "sum_assured",
                      SUM_ASSURED_BINS.label("sum_assured").alias("sa_group"),
                      SUM_ASSURED_BINS.order("sum_assured").alias("sa_order"))

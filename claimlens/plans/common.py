@@ -3,27 +3,37 @@ writing result tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators.intake import cleaned_claims_from_feed, current_rows
+from claimlens.operators.intake import CURRENT_ORDER, cleaned_claims_from_feed, current_rows
 from claimlens.operators.screen import with_bins
 from claimlens.session import output_root
 from claimlens.sources.tables import read_claim_feed
 
 
-def current_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current claim_feed record per policy."""
-    return current_rows(read_claim_feed(spark, data_dir))
+def current_claims(spark: SparkSession, data_dir: str,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """The current claim_feed record per policy (only ``columns`` when given)."""
+    feed = read_claim_feed(spark, data_dir)
+    if columns is not None:
+        keep = dict.fromkeys(["policy_no", *CURRENT_ORDER, *columns])
+        feed = feed.select(*keep)
+    return current_rows(feed)
 
 
-def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned claims (one row per policy) computed from the folder's claim_feed."""
-    return cleaned_claims_from_feed(read_claim_feed(spark, data_dir))
+def cleaned_claims(spark: SparkSession, data_dir: str,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned claims (one row per policy) computed from the folder's claim_feed; with
+    ``columns``, only those record columns are read and cleaned."""
+    return cleaned_claims_from_feed(read_claim_feed(spark, data_dir), columns)
 
 
-def binned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def binned_claims(spark: SparkSession, data_dir: str,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned claims with age, income and cover groups."""
-    return with_bins(cleaned_claims(spark, data_dir))
+    return with_bins(cleaned_claims(spark, data_dir, columns))
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str,

@@ -9,6 +9,11 @@ from claimlens.operators import screen
 from claimlens.plans.common import (CLEANED_CLAIMS_SQL, binned_claims, chi_square_sql,
                                     table_location, unpivot_sql, write_table)
 
+# Record columns the screen needs: the factors, the sources of the age and income
+# groups, and the status.
+SCREEN_COLUMNS = ["pi_gender", "early_non", "medical_nonmed", "zone", "payment_mode", "pi_age",
+                  "pi_annual_income", "policy_status"]
+
 _SCREEN_LONG = (",\nscreen_long AS (\n  "
                 + unpivot_sql("binned_claims", screen.SCREEN_FACTORS) + "\n)")
 
@@ -38,28 +43,28 @@ ZONE_BIAS_SCREEN_SQL = (
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per level and status of the seven screened factors, zero-filled."""
-    return screen.contingency_table(binned_claims(spark, data_dir), screen.SCREEN_FACTORS)
+    return screen.contingency_table(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS)
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each screened factor against the claim status."""
-    return screen.chi_square(screen.cell_counts(binned_claims(spark, data_dir), screen.SCREEN_FACTORS))
+    return screen.chi_square(screen.cell_counts(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS))
 
 
 def bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-factor bias screen with significance and risk grade."""
-    return screen.bias_screen(binned_claims(spark, data_dir), screen.SCREEN_FACTORS)
+    return screen.bias_screen(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS)
 
 
 def bias_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw claim feed to the bias screen, written as a result table."""
-    result = screen.bias_screen(binned_claims(spark, data_dir), screen.SCREEN_FACTORS)
+    result = screen.bias_screen(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS)
     return write_table(result.coalesce(1),
                        table_location(spark, data_dir, "bias_screen", out_dir))
 
 
 def zone_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias screen run inside every zone, for the six factors other than zone."""
-    binned = binned_claims(spark, data_dir).where(F.col("zone").isNotNull())
+    binned = binned_claims(spark, data_dir, SCREEN_COLUMNS).where(F.col("zone").isNotNull())
     factors = [f for f in screen.SCREEN_FACTORS if f != "zone"]
     return screen.bias_screen(binned, factors, by=["zone"])

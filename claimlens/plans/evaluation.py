@@ -81,7 +81,7 @@ def roc_confusion_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def model_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rates of each run and model per gender and per zone of the scored claims."""
-    claims = cleaned_claims(spark, data_dir).select("policy_no", "pi_gender", "zone")
+    claims = cleaned_claims(spark, data_dir, ["pi_gender", "zone"]).select("policy_no", "pi_gender", "zone")
     scored = _scored(spark, data_dir).join(claims, "policy_no")
     return ev.segment_error_rates(scored, GROUP, ["pi_gender", "zone"])
 

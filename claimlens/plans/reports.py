@@ -13,65 +13,70 @@ from claimlens.plans.common import (CLEANED_CLAIMS_SQL, binned_claims, chi_squar
                                     table_location, unpivot_sql, write_table)
 
 
+# Record columns of the eight cross-tabulated factors and the status.
+CROSSTAB_COLUMNS = ["pi_gender", "pi_age", "zone", "payment_mode", "medical_nonmed", "early_non",
+                    "pi_annual_income", "sum_assured", "policy_status"]
+
+
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, approved and repudiated claims and the approval percent."""
-    return rates.outcome_summary(cleaned_claims(spark, data_dir))
+    return rates.outcome_summary(cleaned_claims(spark, data_dir, ["policy_status"]))
 
 
 def rate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender, timing and income approval gaps in points."""
-    return rates.rate_gap(binned_claims(spark, data_dir))
+    return rates.rate_gap(binned_claims(spark, data_dir, ["pi_gender", "early_non", "pi_annual_income", "policy_status"]))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per distinct zone and per distinct payment mode."""
-    return rates.value_counts(cleaned_claims(spark, data_dir), ["zone", "payment_mode"])
+    return rates.value_counts(cleaned_claims(spark, data_dir, ["zone", "payment_mode"]), ["zone", "payment_mode"])
 
 
 def group_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate and count by exact age, income group and zone."""
-    return rates.group_rate(binned_claims(spark, data_dir))
+    return rates.group_rate(binned_claims(spark, data_dir, ["pi_age", "pi_annual_income", "zone", "policy_status"]))
 
 
 def min_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate by exact age for ages with at least five claims."""
-    return rates.min_support(cleaned_claims(spark, data_dir), 5)
+    return rates.min_support(cleaned_claims(spark, data_dir, ["pi_age", "policy_status"]), 5)
 
 
 def rate_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income groups and zones against the overall approval rate."""
-    return rates.rate_vs_baseline(binned_claims(spark, data_dir))
+    return rates.rate_vs_baseline(binned_claims(spark, data_dir, ["pi_annual_income", "zone", "policy_status"]))
 
 
 def sort_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones ranked from lowest to highest approval rate."""
-    return rates.sort_by_rate(cleaned_claims(spark, data_dir), "zone").select(
+    return rates.sort_by_rate(cleaned_claims(spark, data_dir, ["zone", "policy_status"]), "zone").select(
         "zone", "rate", "n", F.col("position").cast("int").alias("position"))
 
 
 def disparity_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest- and highest-approval level per factor and the spread in points."""
-    return rates.disparity_range(binned_claims(spark, data_dir))
+    return rates.disparity_range(binned_claims(spark, data_dir, ["pi_annual_income", "zone", "pi_age", "pi_gender", "early_non", "policy_status"]))
 
 
 def interaction_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate of every age group x income group cell."""
-    return rates.interaction_pivot(binned_claims(spark, data_dir))
+    return rates.interaction_pivot(binned_claims(spark, data_dir, ["pi_age", "pi_annual_income", "policy_status"]))
 
 
 def income_age_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age-by-income approval matrix, one row per age group."""
-    return rates.income_age_matrix(binned_claims(spark, data_dir))
+    return rates.income_age_matrix(binned_claims(spark, data_dir, ["pi_age", "pi_annual_income", "policy_status"]))
 
 
 def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status as a percent of its level's claims for eight factors."""
-    return rates.crosstab_percent(binned_claims(spark, data_dir), screen.CROSSTAB_FACTORS)
+    return rates.crosstab_percent(binned_claims(spark, data_dir, CROSSTAB_COLUMNS), screen.CROSSTAB_FACTORS)
 
 
 def descriptive_crosstabs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Descriptive report of counts and row percents, written as a report table."""
-    report = rates.descriptive_crosstabs(binned_claims(spark, data_dir), screen.CROSSTAB_FACTORS)
+    report = rates.descriptive_crosstabs(binned_claims(spark, data_dir, CROSSTAB_COLUMNS), screen.CROSSTAB_FACTORS)
     return write_table(report.coalesce(1),
                        table_location(spark, data_dir, "descriptive_crosstabs", out_dir))
 
@@ -79,39 +84,39 @@ def descriptive_crosstabs(spark: SparkSession, data_dir: str, out_dir: str | Non
 def diagnostic_drilldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Approval by age, income group and zone against the overall rate, written as a
     report table."""
-    report = rates.diagnostic_drilldown(binned_claims(spark, data_dir), 5)
+    report = rates.diagnostic_drilldown(binned_claims(spark, data_dir, ["pi_age", "pi_annual_income", "zone", "policy_status"]), 5)
     return write_table(report.coalesce(1),
                        table_location(spark, data_dir, "diagnostic_drilldown", out_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts, approval percent and gaps as one row."""
-    return rates.executive_summary(binned_claims(spark, data_dir))
+    return rates.executive_summary(binned_claims(spark, data_dir, ["pi_gender", "early_non", "pi_annual_income", "policy_status"]))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, zone, gender and timing gaps with their screen p-values."""
-    binned = binned_claims(spark, data_dir)
+    binned = binned_claims(spark, data_dir, ["pi_annual_income", "zone", "pi_gender", "early_non", "policy_status"])
     tests = screen.bias_screen(binned, ["income_group", "zone", "pi_gender", "early_non"])
     return rates.key_findings(binned, tests)
 
 
 def region_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, approvals and approval rate per region of the insured's state."""
-    cc = cleaned_claims(spark, data_dir).withColumn("region", lookup_region("pi_state"))
+    cc = cleaned_claims(spark, data_dir, ["pi_state", "policy_status"]).withColumn("region", lookup_region("pi_state"))
     return rates.category_rates(cc, "region")
 
 
 def reason_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, approvals and approval rate per cause-of-death category."""
-    cc = cleaned_claims(spark, data_dir).withColumn(
+    cc = cleaned_claims(spark, data_dir, ["reason_for_claim", "policy_status"]).withColumn(
         "reason_category", classify_keywords("reason_for_claim"))
     return rates.category_rates(cc, "reason_category")
 
 
 def occupation_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, approvals and approval rate per occupation group."""
-    cc = cleaned_claims(spark, data_dir).withColumn(
+    cc = cleaned_claims(spark, data_dir, ["pi_occupation", "policy_status"]).withColumn(
         "occupation_group", lookup_occupation("pi_occupation"))
     return rates.category_rates(cc, "occupation_group")
 

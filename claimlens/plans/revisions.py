@@ -9,6 +9,7 @@ from claimlens.operators import screen
 from claimlens.operators.intake import CLEANED_COLUMNS
 from claimlens.plans.common import CLEANED_CLAIMS_SQL, cleaned_claims, table_location, write_table
 from claimlens.plans.common import chi_square_sql, unpivot_sql
+from claimlens.plans.diagnosis import SCREEN_COLUMNS
 from claimlens.sources.tables import read_revisions
 
 
@@ -33,7 +34,9 @@ def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def revised_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-factor bias screen on statuses after review outcomes."""
-    return screen.bias_screen(screen.with_bins(revised_claims(spark, data_dir)), screen.SCREEN_FACTORS)
+    claims = cleaned_claims(spark, data_dir, [*SCREEN_COLUMNS, "decided_at"])
+    revised = rv.apply_revisions(claims, read_revisions(spark, data_dir))
+    return screen.bias_screen(screen.with_bins(revised), screen.SCREEN_FACTORS)
 
 
 # Reference SQL (DuckDB) for the jobs above.
