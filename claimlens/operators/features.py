@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import features as fx
 from claimlens.functions.bins import AGE_BINS
 from claimlens.functions.rules import classify_keywords, lookup_occupation, lookup_region
+from claimlens.operators.cumulative import row_position
 from claimlens.session import ensure_checkpoint_dir
 
 # Text columns coded as integers for the models, in feature order.
@@ -73,6 +74,13 @@ def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, rows:
     return fact.join(F.broadcast(dictionary) if rows <= max_rows else dictionary, on, how)
 
 
+def byte_prefix_key(col: str) -> F.Column:
+    """Numeric key that orders strings like their first 7 UTF-8 bytes (so like Spark's
+    string order, up to ties broken by the full value)."""
+    head = F.hex(F.substring(F.encode(F.col(col), "UTF-8"), 1, 7))
+    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+
+
 def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
                   null_text: str = NULL_TEXT) -> DataFrame:
     """One dictionary (column, value, code, count) for label codes and frequencies.
@@ -80,8 +88,9 @@ def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
     For ``coded`` columns nulls become ``null_text`` and values are coded 0.. in Unicode
     code point order (Spark compares UTF-8 bytes, which orders by code point).  For
     ``counted`` columns ``count`` is the number of rows with the value (nulls excluded).
-    Built from one aggregate over the unpivoted columns; the window that numbers values
-    is partitioned by column and runs over distinct values only.
+    Built from one aggregate over the unpivoted columns.  Codes are positions computed
+    with bucketed running counts over a byte-prefix key, so a column with very many
+    distinct values is numbered by many tasks rather than one.
     """
     pairs = ([F.struct(F.lit(c).alias("column"), F.lit("code").alias("kind"),
                        F.coalesce(F.col(c).cast("string"), F.lit(null_text)).alias("value"))
@@ -90,9 +99,12 @@ def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
                          F.col(c).cast("string").alias("value")) for c in counted])
     values = (df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
                 .groupBy("column", "kind", "value").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("column", "kind").orderBy("value")
-    return values.withColumn("code", F.when(F.col("kind") == "code",
-                                            (F.row_number().over(w) - 1).cast("int")))
+    codes = row_position(values.where(F.col("kind") == "code").withColumn("_key", byte_prefix_key("value")),
+                         ["column", "kind"], "_key", descending=False, name="_pos", tiebreak="value")
+    codes = codes.select("column", "kind", "value", "count", (F.col("_pos") - 1).cast("int").alias("code"))
+    counts = (values.where(F.col("kind") == "count")
+              .select("column", "kind", "value", "count", F.lit(None).cast("int").alias("code")))
+    return codes.unionByName(counts)
 
 
 def apply_encodings(df: DataFrame, encodings: DataFrame, coded: Sequence[str],

@@ -68,3 +68,17 @@ def test_encoders_hand_vectors(spark):
     assert codes == {1: 2, 2: 0, 3: 1, 4: 3, 5: 1}
     freq = {r.id: r.v_freq for r in fe.frequency_encode(df, ["v"]).collect()}
     assert freq == {1: 1, 2: 1, 3: 2, 4: None, 5: 2}
+
+
+def test_label_codes_follow_code_point_order(spark):
+    # Values share long prefixes and mix scripts, so ties on the byte-prefix key and
+    # multi-byte characters are both exercised.
+    values = ["Zone West-2", "Zone West-1", "Zone West", "zone", "Zone", "≤40", "सड़क",
+              "Zone West-2 ", "", "Zonf", "Zone West-10", "ZoneWest"]
+    rows = [(i, v) for i, v in enumerate(values)] + [(100, None)]
+    df = spark.createDataFrame(rows, "id int, v string")
+    got = {r.id: r.v_code for r in fe.label_encode(df, ["v"]).collect()}
+    ordered = sorted(set(values) | {"nan"})
+    expected = {i: ordered.index(v) for i, v in enumerate(values)}
+    expected[100] = ordered.index("nan")
+    assert got == expected
