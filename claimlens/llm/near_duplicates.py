@@ -139,16 +139,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     document; a null doc_id takes part only as a copy.
 
     Documents with equal sets are one class and only its smallest doc_id goes on.  Each
-    round compares the members of every bucket with one hub drawn at random, leaving out
-    those already connected to it, and rounds go on as long as they find links.
+    round compares the members of every bucket with one hub, leaving out those already
+    connected to it, and rounds go on as long as they find links.  The first hubs are the
+    documents that meet most others in their buckets, as the original of many edited copies
+    does; later ones are drawn at random.
     """
     signed = cut(with_signatures(docs))
     key = ["set_a", "set_b"]
     classes = (signed.where("n_shingles > 0").groupBy(key)
                .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.any_value("buckets").alias("buckets")))
     in_buckets = classes.select(F.col("first").alias("doc"), F.explode("buckets").alias("bucket"))
-    crowded = in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    crowded = in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut(in_buckets.join(crowded, "bucket"))
+    met = shared.groupBy("doc").agg(F.sum("n").alias("met"))
+    shared = cut(shared.join(met, "doc").select("bucket", "doc", "met"))
     texts = stored(docs.select("doc_id", "text").join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
                    .dropDuplicates(["doc_id"]), "near-duplicate-texts")
 
@@ -158,9 +162,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     while True:
         drawn += 1
         member = shared.join(known, shared.doc == known.node, "left").select(
-            "bucket", "doc", F.coalesce("component", "doc").alias("of"))
+            "bucket", "doc", "met", F.coalesce("component", "doc").alias("of"))
+        turn = -F.col("met") if drawn == 1 else F.xxhash64("doc", F.lit(drawn))
         hubs = (member.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("bucket", "doc", F.lit(drawn)), F.col("doc").alias("hub"), F.col("of").alias("hub_of"))).alias("h"),
+            F.min(F.struct(turn, F.col("doc").alias("hub"), F.col("of").alias("hub_of"))).alias("h"),
             F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("bucket", "h.hub", "h.hub_of"))
         pairs = member.join(hubs, "bucket").where("of <> hub_of").select("hub", "doc").distinct()
         found = cut(_alike(texts, pairs, percent))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import bpe, language, line_dedup, mixing, near_duplicates, quality
+from claimlens.llm import bpe, language, line_dedup, mixing, near_duplicates, quality, suffix_dedup
 from claimlens.llm.common import cut, documents
 
 
@@ -51,3 +51,9 @@ def lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the lines that five or more share."""
     kept = line_dedup.drop_lines(documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without 200-byte passages that occur elsewhere too."""
+    return (suffix_dedup.remove_repeats(documents(spark, data_dir))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
