@@ -4,61 +4,63 @@ from __future__ import annotations
 
 import numpy as np
 
-END = 0                                                  # closes each string; bytes are 1 to 256
+END = 0                                 # closes each string; a byte b is the symbol b + 1
+PACKED = 7                              # symbols compared at once when a collection is sorted
 
 
-def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols, suffix order and BWT of a small collection (by prefix doubling).
+def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix order of a small collection of UTF-8 strings, and the two symbols before each.
 
-    Strings are closed with ``END`` and read as rings, so every suffix has a predecessor.
+    Strings are closed with ``END`` and read as rings, so every suffix has predecessors.
+    Sorting doubles the compared length in each step.
     """
     sizes = np.array([len(s) + 1 for s in strings])
-    starts = np.cumsum(sizes) - sizes
-    symbols = np.zeros(sizes.sum(), np.int64)
-    closing = starts + sizes - 1
-    symbols[np.delete(np.arange(len(symbols)), closing)] = np.frombuffer(b"".join(strings), np.uint8).astype(np.int64) + 1
-    start, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    start, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+    symbols = np.frombuffer(b"\xff".join([*strings, b""]), np.uint8) + np.uint8(1)     # 0xFF never occurs in UTF-8
     inside = np.arange(len(symbols)) - start
-    rank, step = symbols, 1
+    rank = np.zeros(len(symbols), np.int64)
+    for k in range(PACKED):
+        rank = rank << 8 | symbols[start + (inside + k) % size]
+    rank, step = np.unique(rank, return_inverse=True)[1], PACKED
     while step < 2 * sizes.max():
-        pair = rank * (len(symbols) + 257) + rank[start + (inside + step) % size]
-        rank = np.unique(pair, return_inverse=True)[1]
+        rank = np.unique(rank * len(symbols) + rank[start + (inside + step) % size], return_inverse=True)[1]
         step *= 2
     order = np.argsort(rank, kind="stable")              # equal rings stay in string order
-    return symbols, order, symbols[(start + (inside - 1) % size)[order]]
+    two, one = (symbols[(start + (inside - k) % size)[order]].astype(np.uint16) for k in (2, 1))
+    return order, two << np.uint16(8) | one
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted suffixes of several collections by their first ``depth`` symbols.
+    """Interleave sorted suffixes of several collections by their first ``depth`` (even) symbols.
 
     Returns, for each place of the merged order, the collection whose next suffix stands
     there, and the number of its interval: suffixes in one interval share ``depth`` symbols.
-    Each round puts the symbol before every suffix in front of it and deals the suffixes
-    out by it, keeping their order; so the order becomes right one symbol deeper, and an
+    Each round puts the two symbols before every suffix in front of it and deals the suffixes
+    out by them, keeping their order; so the order becomes right two symbols deeper, and an
     interval splits where symbols or the previous intervals differ.
     """
-    source = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    interval = np.zeros(len(source), np.int64)
-    before = np.empty(len(source), np.uint16)
-    for _ in range(depth):
-        for number, symbols in enumerate(transforms):
-            before[source == number] = symbols
+    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
+    interval = np.zeros(len(source), np.int32)
+    before, symbols = np.empty(len(source), np.uint16), np.concatenate(transforms)
+    for _ in range(depth // 2):
+        before[np.argsort(source, kind="stable")] = symbols      # each collection's own, in turn
         order = np.argsort(before, kind="stable")        # a radix sort for 16-bit symbols
-        source, interval, symbol = source[order], interval[order], before[order]
-        splits = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(splits)])
+        source, previous, symbol = source[order], interval[order], before[order]
+        splits = (symbol[1:] != symbol[:-1]) | (previous[1:] != previous[:-1])
+        interval[0] = 0
+        np.cumsum(splits, out=interval[1:])
     return source, interval
 
 
 def repeated_starts(shards: list[list[bytes]], length: int) -> list[list[np.ndarray]]:
-    """For each string of each shard, whether the ``length`` bytes from each start occur
-    at any other start in any shard."""
+    """For each string of each shard, whether the ``length`` (even) bytes from each start
+    occur at any other start in any shard."""
     built = [transform(strings) for strings in shards]
-    source, interval = merge([t[2].astype(np.uint16) for t in built], length)
+    source, interval = merge([before for _, before in built], length)
     counts = np.bincount(interval)
     result = []
-    for number, (strings, (symbols, order, _)) in enumerate(zip(shards, built)):
-        twice = np.empty(len(symbols), bool)
+    for number, (strings, (order, _)) in enumerate(zip(shards, built)):
+        twice = np.empty(len(order), bool)
         twice[order] = counts[interval[source == number]] > 1
         ends = np.cumsum([len(s) + 1 for s in strings])
         result.append([twice[end - len(s) - 1:end - length] for s, end in zip(strings, ends)])

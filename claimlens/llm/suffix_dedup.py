@@ -21,7 +21,7 @@ from claimlens.session import ship_package
 LENGTH = 200
 GRAM = 64                       # bytes hashed for an anchor
 BYTES_PER_GROUP = 4_000_000     # stretches handled by one call
-SHARD, BATCH = 100_000, 400_000     # bytes per transform and per merge
+SHARD, BATCH = 64_000, 128_000       # bytes per transform and per merge; small arrays stay in cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
