@@ -41,9 +41,10 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     """
     source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     interval = np.zeros(len(source), np.int32)
-    before, symbols = np.empty(len(source), np.uint16), np.concatenate(transforms)
+    before = np.empty(len(source), np.uint16)
     for _ in range(depth // 2):
-        before[np.argsort(source, kind="stable")] = symbols      # each collection's own, in turn
+        for number, symbols in enumerate(transforms):
+            before[np.flatnonzero(source == number)] = symbols
         order = np.argsort(before, kind="stable")        # a radix sort for 16-bit symbols
         source, previous, symbol = source[order], interval[order], before[order]
         splits = (symbol[1:] != symbol[:-1]) | (previous[1:] != previous[:-1])
