@@ -80,5 +80,5 @@ def row_position(df: DataFrame, group: Sequence[str], order_col: str, descending
     counted = df.withColumn("_one", F.lit(1))
     out = running_totals(counted, group, order_col, ["_one"], descending, buckets,
                          tiebreak=tiebreak)
-    return out.withColumn(name, F.col("cum__one").cast("int")).drop("_one", "cum__one")
+    return out.withColumn(name, F.col("cum__one").cast("long")).drop("_one", "cum__one")
 

@@ -62,16 +62,10 @@ def derived_columns(cleaned: DataFrame) -> DataFrame:
     })
 
 
-# Dictionaries with at most this many entries are broadcast to the joins that use them;
-# larger ones are joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, rows: int,
-                    how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dictionary of ``rows`` entries, broadcasting it only when that checked size
-    is small; a larger dictionary is joined with a shuffle."""
-    return fact.join(F.broadcast(dictionary) if rows <= max_rows else dictionary, on, how)
+def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, how: str = "left") -> DataFrame:
+    """Join a dictionary without a hint: adaptive execution broadcasts it when its size in
+    bytes allows, and splits hot keys otherwise."""
+    return fact.join(dictionary, on, how)
 
 
 def byte_prefix_key(col: str) -> F.Column:
@@ -110,19 +104,16 @@ def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
 def apply_encodings(df: DataFrame, encodings: DataFrame, coded: Sequence[str],
                     counted: Sequence[str], null_text: str = NULL_TEXT) -> DataFrame:
     """Add ``<col>_code`` for coded columns and ``<col>_freq`` for counted ones."""
-    sizes = {(r.column, r.kind): r.n for r in
-             encodings.groupBy("column", "kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in coded:
         d = (encodings.where((F.col("column") == c) & (F.col("kind") == "code"))
              .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_code")))
         key = F.coalesce(F.col(c).cast("string"), F.lit(null_text))
-        out = join_dictionary(out, d, key == F.col(f"_v_{c}"), sizes.get((c, "code"), 0)).drop(f"_v_{c}")
+        out = join_dictionary(out, d, key == F.col(f"_v_{c}")).drop(f"_v_{c}")
     for c in counted:
         d = (encodings.where((F.col("column") == c) & (F.col("kind") == "count"))
              .select(F.col("value").alias(f"_v_{c}"), F.col("count").alias(f"{c}_freq")))
-        out = join_dictionary(out, d, F.col(c).cast("string") == F.col(f"_v_{c}"),
-                              sizes.get((c, "count"), 0)).drop(f"_v_{c}")
+        out = join_dictionary(out, d, F.col(c).cast("string") == F.col(f"_v_{c}")).drop(f"_v_{c}")
     return out
 
 

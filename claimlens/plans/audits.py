@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.bins import bin_income
+from claimlens.functions.dates import utc_day
 from claimlens.operators.intake import APPROVED, REPUDIATED, binary_label
+from claimlens.operators.revisions import latest_revisions
 from claimlens.plans.common import CLEANED_CLAIMS_SQL, cleaned_claims
 from claimlens.sources.tables import read_claim_feed, read_revisions
 
@@ -54,12 +57,47 @@ def late_delivery_report(spark: SparkSession, data_dir: str, late_days: int = LA
              .where(F.col("zone").isNotNull()))
     late = (F.unix_micros("landed_at") - F.unix_micros("decided_at")) >= late_days * 86400 * 1_000_000
     approved = binary_label("policy_status")
-    return (first.groupBy("zone", F.date_trunc("month", "decided_at").cast("date").alias("month"))
+    return (first.groupBy("zone", F.trunc(utc_day("decided_at"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("decided"), F.count_if(late).alias("late"),
                  F.avg(approved).cast("double").alias("approval_rate"),
                  F.avg(F.when(late, approved)).cast("double").alias("late_approval_rate")))
 
 
+def segment_reversal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reviews correct or deepen the disparities of first decisions.
+
+    Per gender, zone and income group, and over all claims: first decisions, how many of
+    each were reviewed and reversed by their latest review, and the approval rate before
+    and after.  A review outcome other than the opposite decision reverses nothing.
+    """
+    claims = cleaned_claims(spark, data_dir, ["policy_status", "pi_gender", "zone", "pi_annual_income"])
+    return segment_reversals(claims, read_revisions(spark, data_dir))
+
+
+def segment_reversals(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rates of ``segment_reversal_rates`` from cleaned claims and review outcomes."""
+    latest = latest_revisions(revisions).select("policy_no", F.col("new_status").alias("outcome"))
+    segments = F.array(*(F.struct(F.lit(factor).alias("factor"), level.alias("level")) for factor, level in (
+        ("pi_gender", F.col("pi_gender")), ("zone", F.col("zone")), ("income_group", bin_income()),
+        ("all", F.lit("all")))))
+    rows = (claims.where(F.col("policy_status").isin(APPROVED, REPUDIATED)).join(latest, "policy_no", "left")
+            .select("policy_status", "outcome", F.inline(segments)).where("level is not null"))
+    counts = []
+    for name, first, other in (("approved", APPROVED, REPUDIATED), ("repudiated", REPUDIATED, APPROVED)):
+        is_first = F.col("policy_status") == first
+        counts += [F.count_if(is_first).alias(name),
+                   F.count_if(is_first & F.col("outcome").isNotNull()).alias(f"{name}_reviewed"),
+                   F.count_if(is_first & (F.col("outcome") == other)).alias(f"{name}_reversed")]
+    col, n = F.col, F.col("approved") + F.col("repudiated")
+    after = col("approved") - col("approved_reversed") + col("repudiated_reversed")
+    return rows.groupBy("factor", "level").agg(*counts).select(
+        "factor", "level", "approved", "repudiated", "approved_reviewed", "approved_reversed",
+        "repudiated_reviewed", "repudiated_reversed",
+        F.try_divide("approved_reversed", "approved_reviewed").alias("approved_reversal_rate"),
+        F.try_divide("repudiated_reversed", "repudiated_reviewed").alias("repudiated_reversal_rate"),
+        (col("approved") / n).alias("rate_before"), (after / n).alias("rate_after"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 REVIEWER_REVERSAL_RATES_SQL = CLEANED_CLAIMS_SQL + """,
 revs AS (SELECT DISTINCT * FROM claim_revisions),

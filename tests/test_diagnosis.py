@@ -9,7 +9,7 @@ from claimlens.functions.chisq import chi2_sf
 from claimlens.operators import screen
 from claimlens.plans import diagnosis
 from compare import assert_same_rows
-from conftest import duck
+from claim_tables import duck
 
 CASES = [
     ("chi_square", diagnosis.chi_square, diagnosis.CHI_SQUARE_SQL, ["factor"]),
@@ -23,7 +23,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, folder, name, job, sql, keys):
-    from conftest import data_dir
+    from claim_tables import data_dir
     d = data_dir(folder)
     got = job(spark, d).toPandas()
     exp = duck(d).sql(sql).df()

@@ -5,7 +5,7 @@ import pytest
 from claimlens.operators import evaluation as ev
 from claimlens.plans import evaluation
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from claim_tables import data_dir, duck
 
 G = ["run_name", "model_name"]
 CASES = [

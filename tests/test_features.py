@@ -8,7 +8,7 @@ from claimlens.functions.rules import classify_keywords, lookup_occupation, look
 from claimlens.operators import features as fe
 from claimlens.plans import features
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from claim_tables import data_dir, duck
 
 CASES = [
     ("power_feature", features.power_feature, features.POWER_FEATURE_SQL),

@@ -5,7 +5,7 @@ import pytest
 from claimlens.operators import revisions as rv
 from claimlens.plans import audits, feed_reports, revisions
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from claim_tables import data_dir, duck
 
 CASES = [
     ("revision_upsert", revisions.revision_upsert, revisions.REVISION_UPSERT_SQL, ["policy_no"]),

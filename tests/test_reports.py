@@ -4,7 +4,7 @@ import pytest
 
 from claimlens.plans import cleaning, reports
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from claim_tables import data_dir, duck
 
 CASES = [
     ("claims_intake", cleaning.claims_intake, cleaning.CLAIMS_INTAKE_SQL, ["policy_no"]),
