@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents with equal sets are one class and only its smallest doc_id goes on.  Each
     round compares the members of every bucket with one hub, leaving out those already
-    connected to it, and rounds go on as long as they find links.  The first hubs are the
+    connected to it and pairs seen before, and rounds go on as long as they find links.  The first hubs are the
     documents that meet most others in their buckets, as the original of many edited copies
     does; later ones are drawn at random.
     """
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
                    .dropDuplicates(["doc_id"]), "near-duplicate-texts")
 
-    links = None
+    links = tested = None
     known = shared.sparkSession.createDataFrame([], "node bigint, component bigint")
     drawn = 0
     while True:
@@ -167,7 +167,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         hubs = (member.groupBy("bucket").agg(
             F.min(F.struct(turn, F.col("doc").alias("hub"), F.col("of").alias("hub_of"))).alias("h"),
             F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("bucket", "h.hub", "h.hub_of"))
-        pairs = member.join(hubs, "bucket").where("of <> hub_of").select("hub", "doc").distinct()
+        pairs = member.join(hubs, "bucket").where("of <> hub_of").select(
+            F.least("hub", "doc").alias("hub"), F.greatest("hub", "doc").alias("doc")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["hub", "doc"], "left_anti")
+        pairs = cut(pairs)
+        tested = pairs if tested is None else tested.union(pairs)
         found = cut(_alike(texts, pairs, percent))
         if found.isEmpty():
             break

@@ -107,7 +107,7 @@ def fit_posteriors(patterns: np.ndarray, counts: np.ndarray, n_rules: int, round
             weight = belief * counts
             log = np.full(len(patterns), np.log(weight.sum() + 1))
             for k in range(n_rules):
-                share = np.bincount(votes[:, k], weight, 3) + 1
+                share = np.bincount(votes[:, k], weight, 3) + 1.0
                 share /= share.sum()
                 if share[BAD] > most_bad:
                     share *= (1 - most_bad) / (1 - share[BAD])
