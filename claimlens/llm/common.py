@@ -32,7 +32,7 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a small side table and read it back.
+    """Write a side table and read it back, so that later steps do not work it out again.
 
     Spark then knows its size in bytes and broadcasts it only when it is below
     ``spark.sql.autoBroadcastJoinThreshold``; above that it plans a shuffled join.

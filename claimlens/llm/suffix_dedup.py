@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.bwt import repeated_starts
-from claimlens.llm.common import cut
+from claimlens.llm.common import cut, stored
 from claimlens.session import ship_package
 
 LENGTH = 200
@@ -121,7 +121,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             result.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": n})
         return pa.array(result, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    found = keyed.select("row", F.explode(find_anchors("data")).alias("a")).select("row", "a.*")
+    found = stored(keyed.select("row", F.explode(find_anchors("data")).alias("a")).select("row", "a.*"), "passage-anchors")
     several = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("times").alias("times"),
                                            F.min("digest").alias("low"), F.max("digest").alias("high"))
                .where("times > 1").select("anchor", ((F.col("n") == 1) | (F.col("low") != F.col("high"))).alias("mixed")))

@@ -61,8 +61,8 @@ def test_bpe_round_trip(spark, docs):
 def test_merged_transforms_find_repeats():
     rng = random.Random(3)
     for _ in range(100):
-        length = 2 * rng.randint(1, 4)
-        shards = [[bytes(rng.choice(b"ab") for _ in range(rng.randint(length, 20))) for _ in range(rng.randint(1, 4))]
+        length = rng.randint(1, 18)
+        shards = [[bytes(rng.choice(b"ab") for _ in range(rng.randint(length, 30))) for _ in range(rng.randint(1, 4))]
                   for _ in range(rng.randint(1, 3))]
         seen = Counter(s[i:i + length] for shard in shards for s in shard for i in range(len(s) - length + 1))
         for shard, flags in zip(shards, bwt.repeated_starts(shards, length)):
