@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every claimlens job relies on.  Adaptive execution re-plans joins and
@@ -63,6 +65,9 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/claimlens/{tag}"
 
 
+_shipping = threading.Lock()            # jobs may start from several threads
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the claimlens package importable in Python workers (as ``--py-files`` does).
 
@@ -70,9 +75,12 @@ def ship_package(spark: SparkSession) -> None:
     once per application and handed to ``SparkContext.addPyFile``, which copies it to
     every executor.
     """
-    sc = spark.sparkContext
-    if getattr(sc, "_claimlens_shipped", False):
-        return
+    with _shipping:
+        if not getattr(spark.sparkContext, "_claimlens_shipped", False):
+            _ship(spark.sparkContext)
+
+
+def _ship(sc: SparkContext) -> None:
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="claimlens-py-"), "claimlens.zip")
