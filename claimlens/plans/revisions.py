@@ -19,8 +19,8 @@ def revised_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge review outcomes into the cleaned claims by policy and write the claims table
-    with current statuses; orphan revisions are written to their own table.  The result
+    """Merge review outcomes by policy into the cleaned claims table that the intake job
+    writes, so that it carries current statuses; orphan revisions are written to their own table.  The result
     depends only on the inputs, so a rerun rewrites the same rows."""
     claims = cleaned_claims(spark, data_dir)
     revisions = read_revisions(spark, data_dir)
@@ -28,7 +28,7 @@ def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
                 table_location(spark, data_dir, "orphan_revisions", out_dir))
     current = rv.apply_revisions(claims, revisions).select(
         *CLEANED_COLUMNS, "status_source", "last_revision_id", "status_changed_at")
-    written = write_table(current, table_location(spark, data_dir, "claims_current_status", out_dir))
+    written = write_table(current, table_location(spark, data_dir, "cleaned_claims", out_dir))
     return written.select(*rv.STATUS_COLUMNS)
 
 

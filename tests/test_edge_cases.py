@@ -9,6 +9,7 @@ from claimlens.operators.intake import APPROVED, REPUDIATED
 from claimlens.operators.scale import standard_scale
 from claimlens.operators.split import class_quotas
 from claimlens.plans.audits import segment_reversals
+from claimlens.plans.uploads import audit_claims
 from claimlens.sources.csv_text import parse_lines
 
 
@@ -51,3 +52,19 @@ def test_segment_reversals(spark):
     assert found["all", "all"] == (2, 1, 2, 1, 1, 1, 0.5, 1.0, 2 / 3, 2 / 3)
     assert found["pi_gender", "F"] == (1, 0, 1, 0, 0, 0, 0.0, None, 1.0, 1.0)
     assert found["zone", "A"] == (1, 1, 1, 1, 1, 1, 1.0, 1.0, 0.5, 0.5) and ("zone", None) not in found
+
+
+def test_audit_of_uploaded_claims(spark):
+    rows = ([("M", APPROVED, 1)] * 30 + [("M", REPUDIATED, 0)] * 10 + [("F", APPROVED, 1)] * 10 + [("F", REPUDIATED, 0)] * 30
+            + [(None, APPROVED, 1), ("F", None, 0)])
+    claims = spark.createDataFrame(rows, "pi_gender string, policy_status string, claim_status int").selectExpr(
+        "*", "cast(null as string) early_non", "'Yes' medical_nonmed", "'A' zone", "'Monthly' payment_mode", "45 pi_age",
+        "250000.0D pi_annual_income")
+    found = {r.factor: r for r in audit_claims(claims).collect()}
+    assert "early_non" not in found and len(found) == 6
+    gender = found["pi_gender"]
+    assert (gender.n, gender.dof, gender.risk) == (80, 1, "HIGH")
+    assert abs(gender.chi2 - 4 * 9.5 ** 2 / 20) < 1e-9          # |O - E| = 10 in each cell, less 0.5
+    assert (gender.low_level, gender.high_level, gender.high_rate) == ("F", "M", 0.75)
+    assert abs(gender.low_rate - 10 / 41) < 1e-12 and abs(gender.spread - 100 * (0.75 - 10 / 41)) < 1e-9
+    assert (found["zone"].dof, found["zone"].p_value, found["zone"].n) == (0, 1.0, 81)
