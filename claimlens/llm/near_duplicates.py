@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
                    .dropDuplicates(["doc_id"]), "near-duplicate-texts")
 
-    links = tested = None
+    tested = None
     known = shared.sparkSession.createDataFrame([], "node bigint, component bigint")
     drawn = 0
     while True:
@@ -176,8 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         found = cut(_alike(texts, pairs, percent))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        known = components(links)
+        known = components(found.union(known))          # one link to its component stands for a document's earlier ones
 
     copies = classes.where("n > 1").select(*key, "first")
     return (signed.join(copies, key, "left").withColumn("first", F.coalesce("first", "doc_id"))
