@@ -47,7 +47,8 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     the first round takes only the rest, the symbols next to each suffix.
     """
     ends = np.cumsum([len(t) for t in transforms])
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint8), np.diff(ends, prepend=0))
+    numbers = np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms)))
+    source = np.repeat(numbers, np.diff(ends, prepend=0))
     interval = np.zeros(len(source), np.int32)
     symbols = np.concatenate(transforms)
 

@@ -5,13 +5,19 @@ the short runs inside it, so equal passages always meet under the same anchor.
 occur once need no further look.  For the others, the stretches of text around them form
 string collections, whose Burrows-Wheeler transforms are merged shard by shard; intervals of
 the merged order with a common prefix of ``length`` bytes are the repeated passages.
+
+An anchor inside a widespread line has as many different stretches as the line has
+surroundings.  Such stretches are dealt out again by anchors of twice as many bytes, which
+reach further into the surroundings; at ``length`` bytes, an anchor is the passage itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.bwt import repeated_starts
@@ -21,31 +27,34 @@ from claimlens.session import ship_package
 LENGTH = 200
 GRAM = 64                       # bytes hashed for an anchor
 BYTES_PER_GROUP = 4_000_000     # stretches handled by one call
+BYTES_PER_ANCHOR = 1_000_000    # different stretches that may stay together around one anchor
 SHARD, BATCH = 64_000, 128_000       # bytes per transform and per merge; small arrays stay in cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     hashes, width = (data.astype(np.uint64) + np.uint64(1)) * MIX, 1
     hashes ^= hashes >> np.uint64(29)
-    while width < GRAM:
-        hashes = hashes[:-width] * np.uint64(0xBF58476D1CE4E5B9 + 2 * width) + hashes[width:]
+    while width < gram:
+        step = min(width, gram - width)                  # the last two halves may overlap
+        hashes = hashes[:-step] * np.uint64(0xBF58476D1CE4E5B9 + 2 * width) + hashes[step:]
         hashes ^= hashes >> np.uint64(31)
-        width *= 2
+        width += step
     return hashes
 
 
-def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def anchors(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Runs of passage starts with the same anchor: (anchor, times, digest, first, last).
 
     ``times`` counts the anchor's places within the run, ``digest`` hashes the run's text.
+    If anchors are whole passages, a run repeats one passage, and ``digest`` hashes that.
     """
     import xxhash
 
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(5))
-    hashes = _gram_hashes(np.frombuffer(data, np.uint8))
-    span = length - GRAM + 1
+    hashes = _gram_hashes(np.frombuffer(data, np.uint8), gram)
+    span = length - gram + 1
     least, width = hashes, 1
     while width * 2 <= span:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
@@ -55,7 +64,8 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     last = np.r_[first[1:], len(least)] - 1
     anchor, view = least[first], memoryview(data)
     times = [np.count_nonzero(hashes[a:b + span] == x) for a, b, x in zip(first.tolist(), last.tolist(), anchor)]
-    digest = [xxhash.xxh3_64_intdigest(view[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
+    ends = (last if gram < length else first) + length
+    digest = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), ends.tolist())]
     return anchor.view(np.int64), np.array(times), np.array(digest, np.uint64).view(np.int64), first, last
 
 
@@ -99,13 +109,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data")).withColumn(
         "row", F.xxhash64("doc_id", "data"))
 
-    @F.arrow_udf("array<struct<anchor:bigint,times:bigint,digest:bigint,first:bigint,last:bigint>>")
-    def find_anchors(texts: pa.Array) -> pa.Array:
-        each = [anchors(t.as_py(), length) for t in texts]
-        ends = np.cumsum([0] + [len(e[0]) for e in each]).astype(np.int32)
-        columns = [pa.array(np.concatenate([np.empty(0, np.int64), *part]).astype(np.int64)) for part in zip(*each)]
-        names = ["anchor", "times", "digest", "first", "last"]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, names))
+    def find_anchors(text: str, gram: int) -> Column:
+        @F.arrow_udf("array<struct<anchor:bigint,times:bigint,digest:bigint,first:bigint,last:bigint>>")
+        def find(texts: pa.Array) -> pa.Array:
+            each = [anchors(t.as_py(), length, gram) for t in texts]
+            ends = np.cumsum([0] + [len(e[0]) for e in each]).astype(np.int32)
+            columns = [pa.array(np.concatenate([np.empty(0, np.int64), *part]).astype(np.int64)) for part in zip(*each)]
+            names = ["anchor", "times", "digest", "first", "last"]
+            return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, names))
+
+        return F.explode(find(text)).alias("a")
 
     @F.arrow_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -121,24 +134,49 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             result.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": n})
         return pa.array(result, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    found = stored(keyed.select("row", F.explode(find_anchors("data")).alias("a")).select("row", "a.*"), "passage-anchors")
-    several = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("times").alias("times"),
-                                           F.min("digest").alias("low"), F.max("digest").alias("high"))
-               .where("times > 1").select("anchor", ((F.col("n") == 1) | (F.col("low") != F.col("high"))).alias("mixed")))
-    # Where all stretches around an anchor are equal, there is nothing to merge: all of it repeats.
-    shared = cut(found.drop("times").join(several, "anchor"))
-    unclear = shared.where("mixed")
-    stretch = lambda a: F.struct(a["anchor"].alias("anchor"), a["digest"].alias("digest"), F.substring(
-        F.col("data"), (a["first"] + 1).cast("int"), (a["last"] - a["first"] + length).cast("int")).alias("stretch"))
-    around = (keyed.join(unclear.groupBy("row").agg(F.collect_set(F.struct("anchor", "digest", "first", "last")).alias("at")), "row")
-              .select(F.explode(F.transform("at", stretch)).alias("s")).select("s.*")
-              .groupBy("anchor", "digest").agg(F.any_value("stretch").alias("stretch"), F.count("*").alias("rows")))
-    size = unclear.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
+    def with_stretches(runs: DataFrame) -> DataFrame:
+        stretch = lambda a: F.struct(a["anchor"].alias("anchor"), a["digest"].alias("digest"), a["first"].alias("from"), F.substring(
+            F.col("data"), (a["first"] + 1).cast("int"), (a["last"] - a["first"] + length).cast("int")).alias("stretch"))
+        return (keyed.join(runs.groupBy("row").agg(F.collect_set(F.struct("anchor", "digest", "first", "last")).alias("at")), "row")
+                .select("row", F.explode(F.transform("at", stretch)).alias("s")).select("row", "s.*"))
+
+    n_bytes = F.col("last") - F.col("first") + length
+    gram = min(GRAM, length)
+    found = stored(keyed.select("row", find_anchors("data", gram)).select("row", "a.*"), "passage-anchors")
+    whole, unclear, size = [], [], 0
+    while True:
+        # Where all stretches around an anchor are equal, there is nothing to merge: all of it repeats.
+        alone = (F.col("n") == 1) & F.lit(gram < length)
+        several = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("times").alias("times"), F.sum(n_bytes).alias("bytes"),
+                                               F.min("digest").alias("low"), F.max("digest").alias("high"))
+                   .where("times > 1").select("anchor", "bytes", (alone | (F.col("low") != F.col("high"))).alias("mixed")))
+        shared = cut(found.drop("times").join(several, "anchor"))
+        whole.append(shared.where("not mixed").select("row", "first", "last"))
+        mixed = shared.where("mixed")
+        total, most = mixed.agg(F.sum(n_bytes), F.max("bytes")).first()
+        size += total or 0
+        if gram == length or (most or 0) <= BYTES_PER_ANCHOR:
+            unclear.append(mixed.drop("bytes"))
+            break
+        crowded = stored(mixed.where(F.col("bytes") > BYTES_PER_ANCHOR).groupBy("anchor", "digest").agg(F.max(n_bytes).alias("bytes"))
+                         .groupBy("anchor").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > BYTES_PER_ANCHOR)
+                         .select("anchor"), "crowded-anchors")
+        unclear.append(mixed.join(crowded, "anchor", "left_anti").drop("bytes"))
+        if crowded.isEmpty():
+            break
+        gram = min(2 * gram, length)
+        found = stored(with_stretches(mixed.join(crowded, "anchor", "left_semi"))
+                       .select("row", "from", find_anchors("stretch", gram))
+                       .select("row", "a.anchor", "a.times", "a.digest", (F.col("from") + F.col("a.first")).alias("first"),
+                               (F.col("from") + F.col("a.last")).alias("last")), "passage-anchors")
+    unclear = reduce(DataFrame.unionByName, unclear)
+    around = (with_stretches(unclear).groupBy("anchor", "digest")
+              .agg(F.any_value("stretch").alias("stretch"), F.count("*").alias("rows")))
     merged = (around.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(size // BYTES_PER_GROUP + 1)))
               .groupBy("part").applyInArrow(lambda t: _shared_runs(t, length),
                                             "anchor bigint, digest bigint, runs array<struct<first:bigint,last:bigint>>"))
     inside = unclear.join(merged, ["anchor", "digest"]).select("row", F.col("first").alias("from"), F.explode("runs").alias("r"))
-    spans = (shared.where("not mixed").select("row", "first", "last")
+    spans = (reduce(DataFrame.union, whole)
              .union(inside.select("row", F.col("from") + F.col("r.first"), F.col("from") + F.col("r.last")))
              .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     return (keyed.join(spans, "row", "left").withColumn("left", remove("data", "spans"))

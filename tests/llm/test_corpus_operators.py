@@ -82,6 +82,25 @@ def test_repeated_passages(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_merge_of_many_collections():
+    shards = [[b"%04d" % i] for i in range(600)] + [[b"0007"]]
+    flags = bwt.repeated_starts(shards, 4)
+    assert [i for i, (f,) in enumerate(flags) if f.any()] == [7, 600]
+
+
+@pytest.mark.parametrize("shared", [70, 150, 230])
+def test_repeated_passages_around_a_widespread_line(spark, monkeypatch, shared):
+    monkeypatch.setattr(suffix_dedup, "BYTES_PER_ANCHOR", 2000)
+    line = words(3, 50)[:shared]
+    texts = [f"{words(100 + i % 50, 40)} {line} {words(200 + i % 45, 40)}" for i in range(60)] + ["a" * 900, "b" + "a" * 500]
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in suffix_dedup.remove_repeats(rows).collect():
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_shared_lines(docs, empty):
     kept = {r.doc_id: r for r in line_dedup.drop_lines(docs).collect()}
     holders = [i for i, t in enumerate(TEXTS) if LINE.upper() in (t or "")]
