@@ -184,6 +184,23 @@ def test_fingerprint_likeness(spark):
     assert same == 1 and other == none == 0 and 0 < edited < 1 and 0 < moved < 1
 
 
+def test_fingerprint_counts_repeats_in_long_texts(spark):
+    text = words(7, 4000)
+    once, twice = (fingerprints.fingerprint(F.lit(t)) for t in (text, f"{text} {text}"))
+    cells, like = spark.range(1).select(F.size(once), fingerprints.likeness(once, twice)).first()
+    assert cells == fingerprints.CELLS and like < 0.6
+
+
+def test_fingerprint_takes_the_smallest_of_each_cell(spark, monkeypatch):
+    texts = [words(8, 900), " ".join(words(9, 12).split() * 90), words(10, 60)]
+    prints = lambda: spark.range(1).select(*(fingerprints.fingerprint(F.lit(t)).alias(f"t{i}") for i, t in enumerate(texts))).first()
+    found = []
+    for looked_at in (1, 3, 16, 10 ** 6):                # too few at first, then all
+        monkeypatch.setattr(fingerprints, "PER_CELL", looked_at)
+        found.append(prints())
+    assert found.count(found[-1]) == 4
+
+
 def test_aliases_inherit_blocks(spark):
     pages = [(1, "http://bad.net/x", ""), (2, "http://new.com/x", '<link rel="canonical" href="http://bad.net/x">'),
              (3, "http://good.org/x", '<meta http-equiv="refresh" content="0;url=http://bad.net/x">'), (4, None, None), (5, "x", "")]
