@@ -3,8 +3,8 @@
 One permutation fills the signature: each shingle's hash names a bin and competes for its
 minimum there.  Empty bins borrow from a bin chosen by a hash of their number (optimal
 densification), so likely matches stay likely for short texts.  Bands of the signature are
-buckets.  Within a bucket, documents are compared with one hub only, a star instead of all
-pairs.
+buckets.  Within a bucket, documents are compared with one hub at a time, a star instead of
+all pairs.  Where that leaves pairs open, an exact join on rare shingles finds their links.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ SHINGLE = 5
 BANDS, ROWS = 40, 7                 # at similarity 0.85, all bands differ once in 5 million pairs
 BINS = BANDS * ROWS
 WORDS_KEPT = 500_000
+HOLDERS_PER_TASK = 1000             # documents with a shingle that one key of the exact join holds
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _word_hashes: dict[bytes, int] = {}
 
@@ -130,6 +131,44 @@ def _alike(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .where(alike("hub_text", "doc_text")).select(F.col("hub").alias("a"), F.col("doc").alias("b")))
 
 
+def _exact_pairs(texts: DataFrame, open_docs: DataFrame, percent: int) -> DataFrame:
+    """All pairs (hub, doc) of different components that can be similar enough.
+
+    ``open_docs`` has doc and of, its component.  Shingles are put in one order, rare ones
+    first.  Two similar sets then share one near their starts: for the smaller set within
+    the part that is left when all it must share with a set of its own size is taken
+    away, for the larger one within what ``percent`` leaves.  So a text common to many
+    documents brings none of them together.  Holders of a widespread shingle are dealt out.
+    """
+    @F.arrow_udf("array<bigint>")
+    def found(column: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py()).view(np.int64) for t in column], pa.list_(pa.int64()))
+
+    sets = open_docs.join(texts, open_docs.doc == texts.doc_id).select("doc", "of", found("text").alias("set"))
+    each = stored(sets.select("doc", "of", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle")), "open-shingles")
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    size, place = F.col("size"), F.col("place")
+    least = lambda part, whole: F.ceil(part * size / F.lit(float(whole)) - F.lit(1e-6))
+    # Shingles of one document only come first in the order; they are counted, not listed.
+    start = (each.join(common, "shingle").groupBy("doc", "of", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+             .withColumn("alone", size - F.size("shared"))
+             .withColumn("ahead", F.greatest(F.lit(0), size - least(percent, 100) + 1 - F.col("alone")).cast("int"))
+             .select("doc", "of", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("ahead"))).alias("at", "s"))
+             .select("doc", "of", "size", (F.col("alone") + F.col("at")).alias("place"), "s.shingle",
+                     F.floor(F.col("s.n") / HOLDERS_PER_TASK).alias("salts")))
+    start = cut(start)
+    smaller = (start.where(place <= size - least(2 * percent, 100 + percent))
+               .withColumn("salt", F.pmod(F.xxhash64("doc"), F.col("salts") + 1)))
+    larger = start.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts"))))
+    a, b = smaller.alias("a"), larger.alias("b")
+    can_share = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.salt") == F.col("b.salt"))
+                   & (F.col("a.of") != F.col("b.of")) & (F.struct("a.size", "a.doc") < F.struct("b.size", "b.doc"))
+                   & ((100 + percent) * can_share >= percent * (F.col("a.size") + F.col("b.size"))))
+            .select(F.least("a.doc", "b.doc").alias("hub"), F.greatest("a.doc", "b.doc").alias("doc")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -142,7 +181,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     round compares the members of every bucket with one hub, leaving out those already
     connected to it and pairs seen before, and rounds go on as long as they find links.  The first hubs are the
     documents that meet most others in their buckets, as the original of many edited copies
-    does; later ones are drawn at random.
+    does; later ones are drawn at random.  Members of buckets that then still hold several
+    components and more than one pair go through an exact join.
     """
     signed = cut(with_signatures(docs))
     key = ["set_a", "set_b"]
@@ -178,6 +218,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             break
         known = components(found.union(known))          # one link to its component stands for a document's earlier ones
 
+    unsettled = member.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count("*").alias("n")).where(
+        "low <> high and n > 2").select("bucket")
+    open_docs = cut(member.join(unsettled, "bucket").select("doc", "of").distinct())
+    if not open_docs.isEmpty():
+        pairs = _exact_pairs(texts, open_docs, percent).join(tested, ["hub", "doc"], "left_anti")
+        found = cut(_alike(texts, cut(pairs), percent))
+        if not found.isEmpty():
+            known = components(found.union(known))
+
     copies = classes.where("n > 1").select(*key, "first")
     return (signed.join(copies, key, "left").withColumn("first", F.coalesce("first", "doc_id"))
             .join(known, F.col("first") == F.col("node"), "left")

@@ -129,6 +129,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    template = words(20, 704)                            # pages are alike to 0.79, pairs of them to 0.82
+    own = [f"{words(1000 + i // 2, 18)} {words(2000 + i, 76)}" if i < 12 else words(2000 + i, 94) for i in range(150)]
+    pages = spark.createDataFrame([(i, f"{template} {text}") for i, text in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(pages).collect()}
+    assert found == {i: i - i % 2 if i < 12 else i for i in range(150)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 31), (None, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
