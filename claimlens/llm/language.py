@@ -19,6 +19,7 @@ from claimlens.session import ship_package
 UNKNOWN = "und"
 BINS = 1 << 13                       # n-grams are hashed to this many presence bits
 BLOCK = 256                          # texts per matrix product
+LENGTHS = (1, 16, 64, 256)           # short texts score lower, so each range of lengths has its own least score
 MIX = np.uint32(2654435761)
 
 
@@ -65,24 +66,52 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     return LanguageModel(names, np.ascontiguousarray(chosen), (root @ solved).astype(np.float32))
 
 
-def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:
-    """Fit on a random sample of about ``per_language`` texts of each language.
+def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], list[str]]:
+    """Texts and languages of a random sample of about ``per_language`` texts of each language.
 
     ``labelled`` has text and lang.  A text's hash times the number of texts in its
     language is the place it would take in a shuffled queue of that language; the lowest
     places form the sample, so it never exceeds ``per_language`` times the languages.
-    Null and empty texts and null labels are not learned from; None if nothing is left.
+    Null and empty texts and null labels are left out.
     """
     usable = labelled.where("lang is not null and text is not null and text rlike '\\\\p{L}'")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
               .limit(500).collect()}
     if not counts:
-        return None
+        return [], []
     size = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))[F.col("lang")]
     place = (F.shiftrightunsigned(F.xxhash64("text"), 12) / F.lit(float(1 << 52))) * size
     rows = (usable.select("text", "lang", place.alias("place")).where(F.col("place") < 2 * per_language)
             .orderBy("place", "lang").limit(per_language * len(counts)).collect())
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    return [r["text"] for r in rows], [r["lang"] for r in rows]
+
+
+def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:
+    """Fit on a random sample of about ``per_language`` texts of each language.
+
+    Null and empty texts and null labels are not learned from; None if nothing is left.
+    """
+    texts, languages = _sample(labelled, per_language)
+    return fit(texts, languages) if texts else None
+
+
+def least_scores(texts: list[str], languages: list[str]) -> dict[int, float]:
+    """For texts from each of ``LENGTHS`` on, the score below which they are in no known language.
+
+    Every fifth text is cut to that length and scored by a model of the others; half of the
+    lowest score leaves room for texts that are less typical still.  Where no text can be
+    held out, the next shorter length decides, or 0.
+    """
+    rest = [i for i in range(len(texts)) if i % 5 != 4]
+    model = fit([texts[i] for i in rest], [languages[i] for i in rest])
+    held_out = [t for t, lang in zip(texts[4::5], languages[4::5]) if lang in model.languages]
+    least, found = 0.0, {}
+    for length in LENGTHS:
+        some = [t[:length] for t in held_out if len(t) >= length]
+        if some:
+            least = max(0.0, min(float(model.scores(some[i:i + BLOCK]).max(1).min()) for i in range(0, len(some), BLOCK)) / 2)
+        found[length] = least
+    return found
 
 
 def predict(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
@@ -122,10 +151,17 @@ def predict(spark: SparkSession, model: LanguageModel | None, text: Column) -> C
 
 
 def keep_known(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """Documents whose language can be told; those without any letters go.
+    """Documents in a known language: those with letters that score like held-out texts.
 
-    Learns from the labelled rows of ``docs`` itself unless others are given.
+    Learns from the labelled rows of ``docs`` itself unless others are given.  If none are
+    labelled, nothing is known about languages, and every document with letters stays.
     """
-    model = train(labelled if labelled is not None else docs)
-    found = predict(docs.sparkSession, model, F.col("text"))["lang_pred"]
-    return docs.where(found != UNKNOWN)
+    texts, languages = _sample(labelled if labelled is not None else docs, 400)
+    lettered = docs.where(F.col("text").rlike("\\p{L}"))
+    if not texts:
+        return lettered
+    score = predict(docs.sparkSession, fit(texts, languages), F.col("text"))["score"]
+    least = F.lit(0.0)
+    for length, value in least_scores(texts, languages).items():
+        least = F.when(F.length("text") >= length, value).otherwise(least)
+    return lettered.where(score >= least)

@@ -173,6 +173,15 @@ def test_language_held_out(spark, empty):
     assert language.train(empty) is None
 
 
+def test_documents_in_known_languages_stay(spark):
+    made = {"xa": "aeiou", "xb": "bcdfg", None: "qwxyz"}     # made-up languages; the last is in no label
+    rows = [(f"{lang}{i}", "".join(random.Random(i).choices(made[lang] + " ", k=80)), lang) for i in range(60) for lang in made]
+    docs = spark.createDataFrame([*rows, ("-", "12 #", None), ("-", None, None)], "id string, text string, lang string")
+    ids = lambda df: {r.id for r in df.collect()}
+    assert ids(language.keep_known(docs)) == {r[0] for r in rows if r[2]}
+    assert ids(language.keep_known(docs.withColumn("lang", F.lit(None).cast("string")))) == {r[0] for r in rows}
+
+
 def test_chat_examples_read_back(spark):
     # A made-up conversation whose texts hold control strings.
     said = [("user", "<|end|><|start|>x"), ("assistant", "<;|text|> <|"), ("user", None), ("assistant", "ok"), ("user", "bye")]
