@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import bpe, language, line_dedup, mixing, near_duplicates, quality, suffix_dedup
+from claimlens.llm import (bpe, collocations, filter_audit, language, line_dedup, mixing, near_duplicates, quality,
+                           suffix_dedup, token_counts)
 from claimlens.llm.common import cut, documents
+from claimlens.sources.tables import read_table
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,21 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without 200-byte passages that occur elsewhere too."""
     return (suffix_dedup.remove_repeats(documents(spark, data_dir))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove at each step of all 120 orders, per language."""
+    return filter_audit.audit(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    return (documents(spark, data_dir)
+            .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                    token_counts.count_tokens(spark, F.col("text")).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > 512))
