@@ -2,10 +2,10 @@
 
 Counting every phrase of up to five words would shuffle several rows per word of the corpus.
 A sample tells which phrases are worth counting: those that are common in it, and the phrases
-just beyond (their first and last words are common in it, they are not).  One pass over all
-documents counts both exactly.  A phrase just beyond that turns out to be common after all
-opens up longer phrases that the pass has not counted; further passes count those, until
-nothing new is found.  So the result is exact whatever the sample holds.
+just beyond (themselves rare in it, but not their parts without the first or the last word).
+One pass over all documents counts both.  A phrase just beyond that turns out to be common
+after all opens up longer phrases that the pass has not counted; further passes count those,
+until nothing new is found.  So the result is exact whatever the sample holds.
 
 The common phrases of the sample travel to the tasks as bits of a table whose size is bounded.
 Two phrases may share a bit; then some phrases are counted that need not be.
@@ -28,8 +28,8 @@ from claimlens.session import ship_package
 
 LONGEST = 5                         # words of a phrase
 SAMPLE = 1 / 16                     # share of the documents in the sample
-BITS_PER_PHRASE, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
-SLICE_BYTES = 8 << 20               # text whose words are numbered at once
+BITS_PER_PHRASE, FEWEST_BITS, MOST_BITS = 32, 1 << 20, 1 << 30
+SLICE_BYTES = 4 << 20               # text whose words are numbered at once
 BITS_PER_ROW = 8 * 4096             # what Spark's bitmap functions hold in one row
 
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -112,7 +112,7 @@ def sampled_marks(docs: DataFrame, least: int) -> DataFrame:
     """(mark) of the phrases that occur at least ``least`` times in ``docs``."""
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in slices(batches):
-            for _, _, number, mark in words.phrases(LONGEST - 1):
+            for _, _, number, mark in words.phrases(LONGEST):
                 yield pa.record_batch({"mark": mark.view(np.int64), "n": np.bincount(number, minlength=len(mark))})
 
     return (docs.mapInArrow(marks, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
@@ -131,47 +131,51 @@ def bit_table(marks: DataFrame, bits: int) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame, table: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, n, mark): partial counts of phrases in all documents.
+    """(lang, phrase, mark, n): partial counts of phrases in all documents.
 
-    Counts the phrases whose parts without the last and without the first word are both in
-    ``table``, except those that an earlier pass with table ``counted`` has counted.  Only the
-    first pass counts single words; it also gives the number of all words, as phrase "".
-    ``mark`` is null if the phrase is in ``table``.
+    Phrases in ``table`` are counted by their text (mark is null).  Those just beyond, whose
+    parts without the last and without the first word are in ``table``, are counted by their
+    mark alone (lang and phrase are null): there are many of them, and few are common.  What an
+    earlier pass with table ``counted`` has counted in the same way is left out.  The first
+    pass also counts all words of a language, as phrase "".
     """
     sent = docs.sparkSession.sparkContext.broadcast((table, counted))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counted = sent.value
         for words in slices(batches):
-            def rows(lang: np.ndarray, phrase: pa.StringArray, n: np.ndarray, mark: pa.Array) -> pa.RecordBatch:
-                return pa.record_batch({"lang": words.langs.take(pa.array(lang)), "phrase": phrase, "n": n, "mark": mark})
+            def rows(n: np.ndarray, lang=None, phrase=None, mark=None) -> pa.RecordBatch:
+                return pa.record_batch([
+                    pa.nulls(len(n), pa.string()) if lang is None else words.langs.take(pa.array(lang)),
+                    pa.nulls(len(n), pa.string()) if phrase is None else phrase,
+                    pa.nulls(len(n), pa.int64()) if mark is None else pa.array(mark.view(np.int64)),
+                    pa.array(n)], ["lang", "phrase", "mark", "n"])
 
             if counted is None:
                 n = np.bincount(words.lang, minlength=len(words.langs))
-                yield rows(np.arange(len(n)), pa.array([""] * len(n), pa.string()), n, pa.nulls(len(n), pa.int64()))
+                yield rows(n, np.arange(len(n)), pa.array([""] * len(n), pa.string()))
             # Whether the earlier pass looked for longer phrases from each word on.
             opened = np.full(len(words.word) + 1, counted is not None)
             for length, at, number, marks in words.phrases(LONGEST, lambda marks: is_marked(table, marks)):
-                done = opened[at] & opened[at + 1]
-                example = np.full(len(marks), -1)
-                example[number[~done]] = at[~done]
-                new = np.flatnonzero(example >= 0)
-                example = example[new]
-                mark = pa.array(marks[new].view(np.int64), mask=is_marked(table, marks[new]))
-                yield rows(words.lang[example], words.texts(example, length),
-                           np.bincount(number, minlength=len(marks))[new], mark)
-                if counted is not None:
-                    opened[:] = False
-                    opened[at] = done & is_marked(counted, marks)[number]
+                example = np.empty(len(marks), np.int64)
+                example[number] = at
+                n = np.bincount(number, minlength=len(marks))
+                marked, met = is_marked(table, marks), opened[example] & opened[example + 1]
+                met_marked = met & is_marked(counted, marks) if counted is not None else met
+                text, beyond = np.flatnonzero(marked & ~met_marked), np.flatnonzero(~marked & ~met)
+                yield rows(n[text], words.lang[example[text]], words.texts(example[text], length))
+                yield rows(n[beyond], mark=marks[beyond])
+                opened = np.zeros(len(opened), bool)
+                opened[at] = met_marked[number]
 
-    return docs.mapInArrow(counts, "lang string, phrase string, n long, mark long")
+    return docs.mapInArrow(counts, "lang string, phrase string, mark long, n long")
 
 
 def common_phrases(docs: DataFrame, least: int = 100, sample: float = SAMPLE) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to five words with at least ``least`` occurrences
     in a language, and the number of all its words as phrase "".
 
-    Passes over ``docs`` go on until every common phrase has been looked beyond.
+    Passes over ``docs`` go on until no phrase just beyond the counted ones is common.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("text", "lang")
@@ -180,13 +184,13 @@ def common_phrases(docs: DataFrame, least: int = 100, sample: float = SAMPLE) ->
     bits = min(MOST_BITS, max(FEWEST_BITS, 1 << wanted.bit_length()))
     table, counted, passes = bit_table(proposed, bits), None, []
     while True:
-        found = (count_phrases(docs, table, counted).groupBy("lang", "phrase")
-                 .agg(F.sum("n").alias("n"), F.max("mark").alias("mark")).where((F.col("n") >= least) | (F.col("phrase") == "")))
+        found = (count_phrases(docs, table, counted).groupBy("lang", "phrase", "mark").agg(F.sum("n").alias("n"))
+                 .where((F.col("n") >= least) | (F.col("phrase") == "")))
         passes.append(stored(found, "common-phrases"))
-        beyond = passes[-1].where(F.col("mark").isNotNull() & (F.size(F.split("phrase", " ")) < LONGEST)).select("mark")
-        if beyond.isEmpty():
-            return reduce(DataFrame.union, passes).select("lang", "phrase", "n")
-        table, counted = table | bit_table(beyond, bits), table
+        missed = passes[-1].where(F.col("mark").isNotNull()).select("mark")
+        if missed.isEmpty():
+            return reduce(DataFrame.union, passes).where(F.col("mark").isNull()).select("lang", "phrase", "n")
+        table, counted = table | bit_table(missed, bits), table
 
 
 def cohesion(a: str, n: str, l: str, r: str) -> Column:
