@@ -3,7 +3,7 @@
 The library is a set of Spark DataFrame jobs.  Raw claim feeds are cleaned into one
 current row per policy; approval rates are compared across segments; factors are
 screened with chi-square tests; classifiers are trained and their holdout scores are
-evaluated.  Every operator takes and returns DataFrames and runs on Spark SQL and MLlib.
+evaluated.  Every operator takes and returns DataFrames and runs on Spark SQL.
 
 Layout:
 
@@ -14,4 +14,4 @@ Layout:
 * ``claimlens.streaming`` -- Structured Streaming versions of the intake, upsert and monitoring jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

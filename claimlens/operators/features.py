@@ -8,6 +8,8 @@ dictionaries still work; adaptive execution broadcasts the dictionaries that are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from claimlens.session import ensure_checkpoint_dir
 ENCODED = ["pi_gender", "zone", "payment_mode", "early_non", "medical_nonmed", "early_medical",
            "gender_age", "zone_early", "reason_category", "occupation_group", "region"]
 
+# Columns that also enter as the number of claims sharing their value.
+COUNTED = ["payment_mode", "zone"]
+
 # Columns of the modelling table that are never features: identifiers, reporting bins,
 # the outcome and the raw text the features are derived from.
 EXCLUDED = ["policy_no", "pi_name", "age_group", "income_group", "sa_group", "policy_status",
@@ -38,12 +43,29 @@ FEATURES = ["pi_gender", "sum_assured", "zone", "payment_mode", "early_non", "me
 NULL_TEXT = "nan"
 
 
+# Record columns that each derived feature is computed from.
+SOURCES = {
+    "age_squared": ["pi_age"], "is_senior": ["pi_age"], "is_very_old": ["pi_age"],
+    "income_per_age": ["pi_annual_income", "pi_age"],
+    "income_to_sa_ratio": ["pi_annual_income", "sum_assured"],
+    "is_high_income": ["pi_annual_income"], "is_low_income": ["pi_annual_income"],
+    "sa_to_income_ratio": ["pi_annual_income", "sum_assured"],
+    "early_medical": ["early_non", "medical_nonmed"], "gender_age": ["pi_gender", "pi_age"],
+    "zone_early": ["zone", "early_non"], "has_reason": ["reason_for_claim"],
+    "reason_category": ["reason_for_claim"], "occupation_group": ["pi_occupation"], "region": ["pi_state"],
+}
+
+# All record columns behind the features and the label.
+FEATURE_SOURCES = ["pi_gender", "sum_assured", "zone", "payment_mode", "early_non", "medical_nonmed", "pi_age",
+                   "pi_annual_income", "pi_occupation", "pi_state", "reason_for_claim", "policy_status"]
+
+
 def derived_columns(cleaned: DataFrame) -> DataFrame:
-    """Add every derived feature column (text ones still unencoded) to cleaned claims,
-    in model order."""
+    """Add the derived feature columns (text ones still unencoded) to cleaned claims, in model
+    order; those whose source columns are absent are left out."""
     age_group = AGE_BINS.label("pi_age")
     flags = fx.threshold_flags("pi_age", "pi_annual_income")
-    return cleaned.withColumns({
+    derived = {
         "age_squared": fx.power_feature("pi_age", 2),
         "is_senior": flags["is_senior"],
         "is_very_old": flags["is_very_old"],
@@ -59,7 +81,8 @@ def derived_columns(cleaned: DataFrame) -> DataFrame:
         "reason_category": classify_keywords("reason_for_claim"),
         "occupation_group": lookup_occupation("pi_occupation"),
         "region": lookup_region("pi_state"),
-    })
+    }
+    return cleaned.withColumns({name: col for name, col in derived.items() if set(SOURCES[name]) <= set(cleaned.columns)})
 
 
 def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, how: str = "left") -> DataFrame:
@@ -136,30 +159,26 @@ def label_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return encode(df, coded=cols)
 
 
-def fit_label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The label-code dictionary (column, value, code) of ``cols``."""
-    return fit_encodings(df, cols, []).select("column", "value", "code")
+def unencoded_features(cleaned: DataFrame) -> DataFrame:
+    """The columns that the features are made of, before encoding, and the outcome."""
+    own = [f for f in FEATURES if f not in SOURCES and not f.endswith("_freq")]
+    return derived_columns(cleaned).select("policy_no", "claim_status", *own, *SOURCES)
 
 
-def unencoded_table(cleaned: DataFrame) -> DataFrame:
-    """Cleaned claims with every derived column (frequency columns not yet added)."""
-    return derived_columns(cleaned)
-
-
-def model_table(cleaned: DataFrame) -> DataFrame:
-    """Derived columns plus frequency encodings and label codes for all claims."""
-    return encode(derived_columns(cleaned), ENCODED, ["payment_mode", "zone"])
+def numeric_features(unencoded: DataFrame, encodings: DataFrame) -> DataFrame:
+    """The 26 numeric features (doubles, in model order), ``label`` and ``complete``: whether
+    no feature is null, as one is if its value has no code or count in ``encodings``."""
+    wide = apply_encodings(unencoded, encodings, ENCODED, COUNTED)
+    feats = [F.col(f"{f}_code" if f in ENCODED else f).cast("double").alias(f) for f in FEATURES]
+    table = wide.select("policy_no", *feats, F.col("claim_status").cast("int").alias("label"))
+    return table.withColumn("complete", reduce(and_, [F.col(f).isNotNull() for f in FEATURES]))
 
 
 def feature_table(cleaned: DataFrame) -> DataFrame:
-    """The 26 numeric features (doubles, in model order), ``label`` and ``complete``."""
-    wide = model_table(cleaned)
-    feats = [F.col(f"{f}_code" if f in ENCODED else f).cast("double").alias(f) for f in FEATURES]
-    complete = F.lit(True)
-    for f in FEATURES:
-        complete = complete & F.col(f).isNotNull()
-    return (wide.select("policy_no", *feats, F.col("claim_status").cast("int").alias("label"))
-                .withColumn("complete", complete))
+    """Numeric features of all claims, with encodings fitted on them."""
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    unencoded = unencoded_features(cleaned).checkpoint()
+    return numeric_features(unencoded, fit_encodings(unencoded, ENCODED, COUNTED).checkpoint())
 
 
 def select_features(modelling: DataFrame, excluded: Sequence[str] = EXCLUDED) -> DataFrame:

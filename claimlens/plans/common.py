@@ -3,10 +3,15 @@ writing result tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlens import __version__
 from claimlens.operators.intake import CURRENT_ORDER, cleaned_claims_from_feed, current_rows
 from claimlens.operators.screen import with_bins
 from claimlens.session import output_root
@@ -51,6 +56,36 @@ def write_table(df: DataFrame, location: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(location)
 
 
+def published(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:
+    """Path of a complete result in ``folder``; ``build(path)`` makes one if there is none.
+
+    A result has a path of its own and counts once ``build`` has returned and a marker is
+    written.  So readers never see half a result, and one that is interrupted is made anew.
+    """
+    def complete() -> str | None:
+        try:
+            names = [r.name for r in spark.read.schema("name string").parquet(f"{folder}/*/complete").collect()]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            names = []
+        return f"{folder}/{min(names)}" if names else None
+
+    found = complete()
+    if found is None:
+        name = uuid.uuid4().hex
+        build(f"{folder}/{name}")
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.parquet(f"{folder}/{name}/complete")
+        found = complete()
+    return found
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A short text that differs for tables with different rows, whatever their order."""
+    r = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha1(f"{__version__} {df.columns} {r.n} {r.h}".encode()).hexdigest()[:16]
+
+
 # Reference SQL (DuckDB dialect) for the cleaned and binned claims, used to check the
 # jobs against an independent engine.  Query texts elsewhere continue this WITH list.
 CLEANED_CLAIMS_SQL = r"""WITH current_rows AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import screen
+from claimlens.operators.adjusted import adjusted_rates
 from claimlens.plans.common import (CLEANED_CLAIMS_SQL, binned_claims, chi_square_sql,
                                     table_location, unpivot_sql, write_table)
 
@@ -63,6 +64,12 @@ def bias_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                        table_location(spark, data_dir, "bias_screen", out_dir))
 
 
+def adjusted_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate of every level of the seven factors with the other six held equal, to tell
+    a group's own disparity from differences in its mix of claims."""
+    return adjusted_rates(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS, "claim_status")
+
+
 def zone_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias screen run inside every zone, for the six factors other than zone."""
     binned = binned_claims(spark, data_dir, SCREEN_COLUMNS).where(F.col("zone").isNotNull())

@@ -11,74 +11,74 @@ from claimlens.plans.common import (CLEANED_CLAIMS_SQL, cleaned_claims, map_sql,
                                     reason_category_sql, table_location, write_table)
 
 
-def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.derived_columns(cleaned_claims(spark, data_dir))
+def _derived(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """policy_no and derived features, reading only the record columns behind them."""
+    sources = dict.fromkeys(source for name in names for source in fe.SOURCES[name])
+    return fe.derived_columns(cleaned_claims(spark, data_dir, list(sources))).select("policy_no", *names)
 
 
 def power_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age squared per claim."""
-    return _derived(spark, data_dir).select("policy_no", "age_squared")
+    return _derived(spark, data_dir, "age_squared")
 
 
 def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senior, very old, high-income and low-income 0/1 flags per claim."""
-    return _derived(spark, data_dir).select("policy_no", "is_senior", "is_very_old",
-                                            "is_high_income", "is_low_income")
+    return _derived(spark, data_dir, "is_senior", "is_very_old", "is_high_income", "is_low_income")
 
 
 def smoothed_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income per year of age and the income/cover ratios, each over denominator + 1."""
-    return _derived(spark, data_dir).select("policy_no", "income_per_age", "income_to_sa_ratio",
-                                            "sa_to_income_ratio")
+    return _derived(spark, data_dir, "income_per_age", "income_to_sa_ratio", "sa_to_income_ratio")
 
 
 def cross_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timing x underwriting, gender x age group and zone x timing categories."""
-    return _derived(spark, data_dir).select("policy_no", "early_medical", "gender_age", "zone_early")
+    return _derived(spark, data_dir, "early_medical", "gender_age", "zone_early")
 
 
 def presence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 when the claim states a cause of death."""
-    return _derived(spark, data_dir).select("policy_no", "has_reason")
+    return _derived(spark, data_dir, "has_reason")
 
 
 def classify_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cause-of-death category by ordered keyword rules."""
-    return _derived(spark, data_dir).select("policy_no", "reason_category")
+    return _derived(spark, data_dir, "reason_category")
 
 
 def lookup_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupation group of each claim's job title."""
-    return _derived(spark, data_dir).select("policy_no", "occupation_group")
+    return _derived(spark, data_dir, "occupation_group")
 
 
 def lookup_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region of each claim's state."""
-    return _derived(spark, data_dir).select("policy_no", "region")
+    return _derived(spark, data_dir, "region")
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims sharing the payment mode and the zone of each claim."""
-    cc = cleaned_claims(spark, data_dir).select("policy_no", "payment_mode", "zone")
-    return fe.frequency_encode(cc, ["payment_mode", "zone"]).select(
+    return fe.frequency_encode(cleaned_claims(spark, data_dir, fe.COUNTED), fe.COUNTED).select(
         "policy_no", "payment_mode_freq", "zone_freq")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of the eleven text feature columns, in sorted value order."""
-    wide = fe.label_encode(_derived(spark, data_dir), fe.ENCODED)
+    cleaned = cleaned_claims(spark, data_dir, fe.FEATURE_SOURCES)
+    wide = fe.label_encode(fe.unencoded_features(cleaned).select("policy_no", *fe.ENCODED), fe.ENCODED)
     return wide.select("policy_no", *[F.col(f"{c}_code") for c in fe.ENCODED])
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature columns, chosen by exclusion from the modelling table."""
-    return fe.select_features(fe.unencoded_table(cleaned_claims(spark, data_dir)))
+    return fe.select_features(fe.derived_columns(cleaned_claims(spark, data_dir)))
 
 
 def claim_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 26-feature numeric table with label and completeness flag, written for the
     model jobs."""
-    table = fe.feature_table(cleaned_claims(spark, data_dir))
+    table = fe.feature_table(cleaned_claims(spark, data_dir, fe.FEATURE_SOURCES))
     return write_table(table, table_location(spark, data_dir, "claim_features", out_dir))
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlens.functions.bins import INCOME_BINS
 from claimlens.operators import revisions as rv
 from claimlens.operators import screen
-from claimlens.operators.intake import CLEANED_COLUMNS
+from claimlens.operators.intake import CLEANED_COLUMNS, REPUDIATED
 from claimlens.plans.common import CLEANED_CLAIMS_SQL, cleaned_claims, table_location, write_table
 from claimlens.plans.common import chi_square_sql, unpivot_sql
 from claimlens.plans.diagnosis import SCREEN_COLUMNS
+from claimlens.session import ensure_checkpoint_dir
 from claimlens.sources.tables import read_revisions
 
 
@@ -39,6 +42,34 @@ def revised_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.bias_screen(screen.with_bins(revised), screen.SCREEN_FACTORS)
 
 
+PEER_FACTORS = [f for f in screen.SCREEN_FACTORS if f != "income_group"]
+
+
+def low_income_repudiation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repudiated claim of the lowest income group after reviews, with its peers: the
+    claims of other income groups that equal it in all other screened factors."""
+    claims = cleaned_claims(spark, data_dir, [*SCREEN_COLUMNS, "sum_assured", "reason_for_claim", "decided_at"])
+    return repudiated_with_peers(screen.with_bins(rv.apply_revisions(claims, read_revisions(spark, data_dir))))
+
+
+def repudiated_with_peers(claims: DataFrame) -> DataFrame:
+    """Repudiated low-income claims with the number of their peers, of those approved, and the
+    approval rate; a claim with a null factor has no peers.
+
+    Peers are counted per combination of factors before they meet the claims, and the counts
+    are stored first, so that a combination with very many claims can be split over tasks.
+    """
+    ensure_checkpoint_dir(claims.sparkSession)
+    low = F.col("income_group") == INCOME_BINS.labels[0]
+    peers = claims.where(~low).dropna(subset=PEER_FACTORS).groupBy(PEER_FACTORS).agg(
+        F.count("*").alias("peers"), F.sum("claim_status").cast("long").alias("peers_approved")).checkpoint()
+    audited = claims.where(low & (F.col("policy_status") == REPUDIATED))
+    return audited.join(peers, PEER_FACTORS, "left").select(
+        "policy_no", "zone", "sum_assured", "reason_for_claim", F.coalesce("peers", F.lit(0)).alias("peers"),
+        F.coalesce("peers_approved", F.lit(0)).alias("peers_approved"),
+        (F.col("peers_approved") / F.col("peers")).alias("peer_approval_rate"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _REVISED_SQL = CLEANED_CLAIMS_SQL + """,
 latest_rev AS (
@@ -66,3 +97,11 @@ REVISED_BIAS_SCREEN_SQL = (_REVISED_SQL + ",\nrev_long AS (\n  "
 SELECT factor, chi2, dof, p_value, p_value < 0.05 AS significant,
        CASE WHEN p_value < 0.01 THEN 'HIGH' WHEN p_value < 0.05 THEN 'MEDIUM' ELSE 'LOW' END AS risk
 FROM chi_stats""")
+
+LOW_INCOME_REPUDIATION_AUDIT_SQL = _REVISED_SQL + """
+SELECT c.policy_no, c.zone, c.sum_assured, c.reason_for_claim, count(p.policy_no) AS peers,
+       coalesce(sum(p.claim_status), 0)::BIGINT AS peers_approved, avg(p.claim_status) AS peer_approval_rate
+FROM revised c LEFT JOIN revised p
+  ON p.income_group <> c.income_group AND """ + " AND ".join(f"p.{f} = c.{f}" for f in PEER_FACTORS) + """
+WHERE c.income_group = '≤1L' AND c.policy_status = 'Repudiate Death'
+GROUP BY ALL"""
