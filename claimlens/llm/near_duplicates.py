@@ -23,7 +23,7 @@ from claimlens.session import ship_package
 SHINGLE = 5
 BANDS, ROWS = 40, 7                 # at similarity 0.85, all bands differ once in 5 million pairs
 BINS = BANDS * ROWS
-WORDS_KEPT = 500_000
+WORDS_KEPT = 100_000                # hashes of words that each Python worker remembers
 HOLDERS_PER_TASK = 1000             # documents with a shingle that one key of the exact join holds
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _word_hashes: dict[bytes, int] = {}
@@ -39,8 +39,9 @@ def _hash_word(word: bytes) -> int:
     import xxhash
 
     value = xxhash.xxh3_64_intdigest(word)
-    if len(_word_hashes) < WORDS_KEPT:
-        _word_hashes[word] = value
+    if len(_word_hashes) >= WORDS_KEPT:
+        _word_hashes.clear()
+    _word_hashes[word] = value
     return value
 
 
