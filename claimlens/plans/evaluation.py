@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import evaluation as ev
+from claimlens.operators.calibration import calibrate, calibration_curve
 from claimlens.plans.common import (CLEANED_CLAIMS_SQL, cleaned_claims, table_location,
                                     write_table)
 from claimlens.sources.tables import read_triage_scores
@@ -86,6 +87,14 @@ def model_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.segment_error_rates(scored, GROUP, ["pi_gender", "zone"])
 
 
+def calibrated_triage_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The approval probability that each triage score stands for, per run and model; writes the
+    calibration curves for use on later scores."""
+    scores = read_triage_scores(spark, data_dir).select("score_id", *GROUP, "policy_no", "score", "actual")
+    curve = write_table(calibration_curve(scores, GROUP), table_location(spark, data_dir, "calibration_curves", out_dir))
+    return calibrate(scores, curve, GROUP).select("score_id", *GROUP, "policy_no", "score", "calibrated")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
