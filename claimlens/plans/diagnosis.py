@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import screen
+from claimlens.operators import intervals, screen, subgroups
 from claimlens.operators.adjusted import adjusted_rates
-from claimlens.plans.common import (CLEANED_CLAIMS_SQL, binned_claims, chi_square_sql,
+from claimlens.plans.common import (CLEANED_CLAIMS_SQL, binned_claims, chi2_p_value_sql, chi_square_sql,
                                     table_location, unpivot_sql, write_table)
 
 # Record columns the screen needs: the factors, the sources of the age and income
@@ -41,6 +41,34 @@ ZONE_BIAS_SCREEN_SQL = (
     + "\n)" + chi_square_sql("zone_long", by=["zone"])
     + f"\nSELECT zone, factor, {_GRADE} FROM chi_stats")
 
+_FACTOR_LIST = ", ".join(screen.SCREEN_FACTORS)
+
+# Reference SQL: subgroups approved less often than each group that frees one more factor.
+DISADVANTAGED_SUBGROUPS_SQL = CLEANED_CLAIMS_SQL + f""",
+cube AS (
+  SELECT {_FACTOR_LIST}, GROUPING({_FACTOR_LIST}) AS free, count(*) AS n, sum(claim_status) AS a
+  FROM binned_claims GROUP BY CUBE ({_FACTOR_LIST}) HAVING count(*) >= 5
+),
+subgroups AS (
+  SELECT *, [{", ".join(f"CAST({f} AS VARCHAR)" for f in screen.SCREEN_FACTORS)}] AS key FROM cube
+  WHERE {" AND ".join(f"({f} IS NOT NULL OR free & {1 << (6 - i)} > 0)" for i, f in enumerate(screen.SCREEN_FACTORS))}
+),
+compared AS (
+  SELECT c.*, c.a / c.n AS rate, p.a / p.n AS above,
+         pow(greatest(abs(c.a - CAST(c.n AS DOUBLE) * p.a / p.n) - 0.5, 0), 2)
+         * (p.n / c.n + p.n / (p.n - c.n)) * (1 / p.a + 1 / (p.n - p.a)) AS chi2
+  FROM subgroups c, range(7) bits(b), subgroups p
+  WHERE c.free & (1 << b) = 0 AND p.free = c.free | (1 << b)
+    AND p.key = list_transform(c.key, lambda x, i: CASE WHEN i = 7 - b THEN NULL ELSE x END)
+),
+tested AS (
+  SELECT *, CASE WHEN rate < above THEN {chi2_p_value_sql("chi2", "1")} ELSE 1.0 END AS p FROM compared
+)
+SELECT {_FACTOR_LIST}, n, rate AS approval_rate, min(above) AS parent_rate,
+       100 * (min(above) - rate) AS gap, max(p) AS p_value
+FROM tested GROUP BY {_FACTOR_LIST}, n, rate
+HAVING bool_and(rate < above) AND max(p) < 0.05 / (SELECT count(*) FROM subgroups WHERE free < 127)"""
+
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per level and status of the seven screened factors, zero-filled."""
@@ -70,6 +98,20 @@ def adjusted_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_rates(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS, "claim_status")
 
 
+def disadvantaged_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of the seven factors whose claims are approved less often than any coarser
+    group explains."""
+    claims = binned_claims(spark, data_dir, SCREEN_COLUMNS)
+    return subgroups.disadvantaged_subgroups(claims, screen.SCREEN_FACTORS, "claim_status")
+
+
+def approval_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval gap and rank of every level of the seven factors with 95 % intervals, so that
+    small groups are not blamed for chance."""
+    found = intervals.gap_intervals(binned_claims(spark, data_dir, SCREEN_COLUMNS), screen.SCREEN_FACTORS, "claim_status")
+    return found.select("factor", "level", "n", "approval_rate", "gap", "gap_low", "gap_high", "rank", "rank_low", "rank_high")
+
+
 def zone_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias screen run inside every zone, for the six factors other than zone."""
     binned = binned_claims(spark, data_dir, SCREEN_COLUMNS).where(F.col("zone").isNotNull())
