@@ -3,7 +3,8 @@
 A source that must supply r times its own size takes floor(r) certain copies of every
 document.  The remaining words come from an ordered sample: documents are ranked by the
 odds of a uniform random number divided by the odds of their inclusion, and enter in that
-order until the words are met as nearly as whole documents allow.
+order until the words are met as nearly as whole documents allow.  By default longer texts
+have greater odds, as they hold more context.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def random_number(seed: int = 7) -> Column:
     return (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
+def length_odds(text: Column) -> Column:
+    """Inclusion odds that grow with the square root of a text's length."""
+    return F.sqrt(1.0 + F.coalesce(F.octet_length(text), F.lit(0)))
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                    most: int = MOST_REPEATS) -> DataFrame:
     """Words each source should supply: (source, source_size, target).
@@ -111,21 +117,27 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def sizes(docs: DataFrame, importance: Column | None = None) -> DataFrame:
-    """doc_id, source, size in words, random number and importance of every document."""
+    """doc_id, source, size in words, random number and importance of every document.
+
+    ``importance`` is a positive number that multiplies the odds of inclusion, by default
+    ``length_odds`` of the text.
+    """
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                        random_number().alias("random"),
-                       (importance if importance is not None else F.lit(1.0)).alias("importance"))
+                       (length_odds(F.col("text")) if importance is None else importance).alias("importance"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS,
+        importance: Column | None = None) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, other columns kept.
 
     Null and blank texts have size 0 and follow their source's sample; null is a source
     like any other; an empty table gives an empty mix.  Equal rows share a random number
     and enter together.  Columns of the input may have any names.
     """
-    plan = sampling_plan(sizes(docs), weights, most)
-    row = docs.select(F.col("source"), random_number().alias("random"), F.lit(1.0).alias("importance"),
+    importance = length_odds(F.col("text")) if importance is None else importance
+    plan = sampling_plan(sizes(docs, importance), weights, most)
+    row = docs.select(F.col("source"), random_number().alias("random"), importance.alias("importance"),
                       F.struct("*").alias("row"))
     return (with_copies(row, plan).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

@@ -154,6 +154,21 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_longer_texts_have_greater_odds(spark):
+    """Texts sixteen times as long have four times the odds of entering a sample."""
+    sized = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("b").alias("source"), F.when(F.col("id") % 2 == 0, 1).otherwise(16).cast("long").alias("size"),
+        ((F.xxhash64("id") % 100_003 + 100_003) / 200_006).alias("random"), F.sqrt(F.when(F.col("id") % 2 == 0, 1).otherwise(16)).alias("importance"))
+    sized = sized.union(spark.sql("select -1L, 'a', 200000L, 0.5D, 1D"))
+    plan = mixing.sampling_plan(sized, weights=(5.0, 2.0))
+    taken = mixing.with_copies(sized, plan).where("source = 'b'").groupBy("size").agg(
+        F.avg("copies").alias("share"), F.sum(F.col("copies") * F.col("size")).alias("words"), F.max("target").alias("target")).collect()
+    share = {r["size"]: r.share for r in taken}
+    assert 0 < share[1] < share[16] < 1
+    assert share[16] / (1 - share[16]) / (share[1] / (1 - share[1])) == pytest.approx(4, rel=0.15)
+    assert sum(r.words for r in taken) == pytest.approx(taken[0].target, abs=16)
+
+
 def test_quality_measures_and_votes(docs, empty):
     assert quality.measure("a b c a b c d\n# x\n# x\n")[:5] == (11, 11, 2, 1, 6)
     judged = {r.doc_id: r for r in quality.judge(docs).collect()}
