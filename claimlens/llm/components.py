@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import cut
+from claimlens.llm.common import cut, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,8 +14,9 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns a and b; direction, repeats and self-loops do not matter, edges
     with a null end are ignored.  Alternates two steps until nothing changes: every node
     hands its larger neighbours to its smallest one, then its smaller neighbours.  The
-    graph shrinks to one star per component in a logarithmic number of rounds.  Steps are
-    aggregates and joins on the node, whose hot side adaptive execution may split.
+    graph shrinks to one star per component in a logarithmic number of rounds.  Each step's
+    smallest neighbours are stored before they are joined to the links, so that adaptive
+    execution can split a node that holds much of the graph.
     """
     ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
     stars = cut(ends.where("a is not null and b is not null and node <> to").distinct())
@@ -27,10 +28,10 @@ def components(edges: DataFrame) -> DataFrame:
                 stars.select(F.col("to"), F.col("to")).distinct())
         before = digest
         both = stars.union(stars.select("to", "node"))
-        smallest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest"))
-        larger = (both.join(smallest, "node").where("to > node")
-                  .select(F.col("to").alias("node"), F.col("smallest").alias("to")).distinct())
-        smallest = larger.groupBy("node").agg(F.min("to").alias("smallest"))
+        smallest = stored(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest")), "smallest")
+        larger = cut(both.join(smallest, "node").where("to > node")
+                     .select(F.col("to").alias("node"), F.col("smallest").alias("to")).distinct())
+        smallest = stored(larger.groupBy("node").agg(F.min("to").alias("smallest")), "smallest")
         smaller = (larger.join(smallest, "node").where("to <> smallest")
                    .select(F.col("to").alias("node"), F.col("smallest").alias("to")))
         stars = cut(smaller.union(smallest).distinct())

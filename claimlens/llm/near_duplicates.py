@@ -190,7 +190,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = (signed.where("n_shingles > 0").groupBy(key)
                .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.any_value("buckets").alias("buckets")))
     in_buckets = classes.select(F.col("first").alias("doc"), F.explode("buckets").alias("bucket"))
-    crowded = in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Tables joined back to the rows they were counted from are stored first, here and below:
+    # only then can Spark split a bucket or a group of copies that holds much of the corpus.
+    crowded = stored(in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowded-buckets")
     shared = cut(in_buckets.join(crowded, "bucket"))
     met = shared.groupBy("doc").agg(F.sum("n").alias("met"))
     shared = cut(shared.join(met, "doc").select("bucket", "doc", "met"))
@@ -205,9 +207,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         member = shared.join(known, shared.doc == known.node, "left").select(
             "bucket", "doc", "met", F.coalesce("component", "doc").alias("of"))
         turn = -F.col("met") if drawn == 1 else F.xxhash64("doc", F.lit(drawn))
-        hubs = (member.groupBy("bucket").agg(
+        hubs = stored(member.groupBy("bucket").agg(
             F.min(F.struct(turn, F.col("doc").alias("hub"), F.col("of").alias("hub_of"))).alias("h"),
-            F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("bucket", "h.hub", "h.hub_of"))
+            F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("bucket", "h.hub", "h.hub_of"), "hubs")
         pairs = member.join(hubs, "bucket").where("of <> hub_of").select(
             F.least("hub", "doc").alias("hub"), F.greatest("hub", "doc").alias("doc")).distinct()
         if tested is not None:
@@ -228,7 +230,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         if not found.isEmpty():
             known = components(found.union(known))
 
-    copies = classes.where("n > 1").select(*key, "first")
+    copies = stored(classes.where("n > 1").select(*key, "first"), "copies")
     return (signed.join(copies, key, "left").withColumn("first", F.coalesce("first", "doc_id"))
             .join(known, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
