@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.common import cut, stored
 
+LINKS_PER_TASK = 250_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge; the component is its smallest node.
@@ -16,7 +18,8 @@ def components(edges: DataFrame) -> DataFrame:
     hands its larger neighbours to its smallest one, then its smaller neighbours.  The
     graph shrinks to one star per component in a logarithmic number of rounds.  Each step's
     smallest neighbours are stored before they are joined to the links, so that adaptive
-    execution can split a node that holds much of the graph.
+    execution can split a node that holds much of the graph.  The number of partitions follows
+    that of the links, so late rounds on a shrunken graph do not write thousands of tiny files.
     """
     ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
     stars = cut(ends.where("a is not null and b is not null and node <> to").distinct())
@@ -27,11 +30,13 @@ def components(edges: DataFrame) -> DataFrame:
             return stars.select("node", F.col("to").alias("component")).union(
                 stars.select(F.col("to"), F.col("to")).distinct())
         before = digest
+        tasks = 1 + digest[0] // LINKS_PER_TASK
+        stars = stars.coalesce(tasks)
         both = stars.union(stars.select("to", "node"))
-        smallest = stored(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest")), "smallest")
-        larger = cut(both.join(smallest, "node").where("to > node")
-                     .select(F.col("to").alias("node"), F.col("smallest").alias("to")).distinct())
-        smallest = stored(larger.groupBy("node").agg(F.min("to").alias("smallest")), "smallest")
+        smallest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest"))
+        larger = cut(both.join(stored(smallest.coalesce(tasks), "smallest"), "node").where("to > node")
+                     .select(F.col("to").alias("node"), F.col("smallest").alias("to")).distinct().coalesce(tasks))
+        smallest = stored(larger.groupBy("node").agg(F.min("to").alias("smallest")).coalesce(tasks), "smallest")
         smaller = (larger.join(smallest, "node").where("to <> smallest")
                    .select(F.col("to").alias("node"), F.col("smallest").alias("to")))
-        stars = cut(smaller.union(smallest).distinct())
+        stars = cut(smaller.union(smallest).distinct().coalesce(tasks))
