@@ -72,7 +72,8 @@ def judge(pages: DataFrame, rules: DataFrame, edges: DataFrame | None = None) ->
     member = components(edges).withColumnRenamed("node", "url")
     decided = match_rules(parsed(member), rules).where("rule is not null")
     inherited = decided.groupBy("component").agg(F.min("rule_verdict").alias("inherited"))      # "allow" < "block"
-    aliases = cut(member.join(inherited, "component").select(F.col("url").alias("_alias"), "inherited"))
+    # Stored, so that Spark can split a component that holds much of the addresses.
+    aliases = cut(member.join(stored(inherited, "inherited"), "component").select(F.col("url").alias("_alias"), "inherited"))
     own = match_rules(parsed(pages.select("page_id", "url")), rules)
     return (own.join(aliases, F.col("url") == F.col("_alias"), "left")
             .select("page_id", "url", "host", "path", "rule",
