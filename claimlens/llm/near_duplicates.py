@@ -193,10 +193,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Tables joined back to the rows they were counted from are stored first, here and below:
     # only then can Spark split a bucket or a group of copies that holds much of the corpus.
     crowded = stored(in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowded-buckets")
-    shared = cut(in_buckets.join(crowded, "bucket"))
-    met = shared.groupBy("doc").agg(F.sum("n").alias("met"))
-    shared = cut(shared.join(met, "doc").select("bucket", "doc", "met"))
-    texts = stored(docs.select("doc_id", "text").join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+    # One row per document with its crowded buckets, so that each round looks up components once
+    # per document and not once per bucket.
+    shared = cut(in_buckets.join(crowded, "bucket").groupBy("doc")
+                 .agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")))
+    texts = stored(docs.select("doc_id", "text").join(shared.select(F.col("doc").alias("doc_id")), "doc_id")
                    .dropDuplicates(["doc_id"]), "near-duplicate-texts")
 
     tested = None
@@ -205,7 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     while True:
         drawn += 1
         member = shared.join(known, shared.doc == known.node, "left").select(
-            "bucket", "doc", "met", F.coalesce("component", "doc").alias("of"))
+            F.explode("buckets").alias("bucket"), "doc", "met", F.coalesce("component", "doc").alias("of"))
         turn = -F.col("met") if drawn == 1 else F.xxhash64("doc", F.lit(drawn))
         hubs = stored(member.groupBy("bucket").agg(
             F.min(F.struct(turn, F.col("doc").alias("hub"), F.col("of").alias("hub_of"))).alias("h"),
