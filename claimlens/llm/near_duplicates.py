@@ -117,7 +117,11 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 
 
 def _alike(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (hub, doc) whose full shingle sets are similar enough, as edges a, b."""
+    """The pairs (hub, doc) whose full shingle sets are similar enough, as edges a, b.
+
+    ``pairs`` is a stored table.  Hubs are few next to their pairs, so their texts are stored
+    apart: rounds that test few pairs then move few texts.
+    """
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
@@ -128,7 +132,8 @@ def _alike(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         return pa.array(found, pa.bool_())
 
     texts = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    return (pairs.join(texts("doc"), "doc").join(texts("hub"), "hub")
+    hubs = stored(texts("hub").join(pairs.select("hub"), "hub", "left_semi"), "hub-texts")
+    return (pairs.join(texts("doc"), "doc").join(hubs, "hub")
             .where(alike("hub_text", "doc_text")).select(F.col("hub").alias("a"), F.col("doc").alias("b")))
 
 
@@ -215,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             F.least("hub", "doc").alias("hub"), F.greatest("hub", "doc").alias("doc")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["hub", "doc"], "left_anti")
-        pairs = cut(pairs)
+        pairs = stored(pairs, "pairs")
         tested = pairs if tested is None else tested.union(pairs)
         found = cut(_alike(texts, pairs, percent))
         if found.isEmpty():
@@ -227,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_docs = cut(member.join(unsettled, "bucket").select("doc", "of").distinct())
     if not open_docs.isEmpty():
         pairs = _exact_pairs(texts, open_docs, percent).join(tested, ["hub", "doc"], "left_anti")
-        found = cut(_alike(texts, cut(pairs), percent))
+        found = cut(_alike(texts, stored(pairs, "pairs"), percent))
         if not found.isEmpty():
             known = components(found.union(known))
 
