@@ -1,8 +1,8 @@
 """Model features of the claims: derived columns, encodings and the numeric feature table.
 
 Encodings are fitted as small dictionary tables (value -> code or count) with one
-aggregate and applied with equi-joins, so nothing passes through the driver and large
-dictionaries still work; adaptive execution broadcasts the dictionaries that are small.
+aggregate and applied with equi-joins, so large dictionaries still work; those that are
+small are broadcast.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ FEATURES = ["pi_gender", "sum_assured", "zone", "payment_mode", "early_non", "me
             "zone_freq"]
 
 NULL_TEXT = "nan"
+SMALL_DICTIONARY = 100_000          # values of a dictionary that every task may hold
 
 
 # Record columns that each derived feature is computed from.
@@ -85,10 +86,13 @@ def derived_columns(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns({name: col for name, col in derived.items() if set(SOURCES[name]) <= set(cleaned.columns)})
 
 
-def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, how: str = "left") -> DataFrame:
-    """Join a dictionary without a hint: adaptive execution broadcasts it when its size in
-    bytes allows, and splits hot keys otherwise."""
-    return fact.join(dictionary, on, how)
+def join_dictionary(fact: DataFrame, dictionary: DataFrame, on: F.Column, n_values: int) -> DataFrame:
+    """Left join of a dictionary with ``n_values`` rows.
+
+    A small one is sent to all tasks, so the rows are not shuffled by values that most of them
+    share; with a large one, adaptive execution splits hot keys.
+    """
+    return fact.join(F.broadcast(dictionary) if n_values <= SMALL_DICTIONARY else dictionary, on, "left")
 
 
 def byte_prefix_key(col: str) -> F.Column:
@@ -126,17 +130,21 @@ def fit_encodings(df: DataFrame, coded: Sequence[str], counted: Sequence[str],
 
 def apply_encodings(df: DataFrame, encodings: DataFrame, coded: Sequence[str],
                     counted: Sequence[str], null_text: str = NULL_TEXT) -> DataFrame:
-    """Add ``<col>_code`` for coded columns and ``<col>_freq`` for counted ones."""
+    """Add ``<col>_code`` for coded columns and ``<col>_freq`` for counted ones.
+
+    ``encodings`` should be stored: it is counted first, then joined once for every column.
+    """
+    sizes = {(r.column, r.kind): r.n for r in encodings.groupBy("column", "kind").agg(F.count("*").alias("n")).collect()}
     out = df
     for c in coded:
         d = (encodings.where((F.col("column") == c) & (F.col("kind") == "code"))
              .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_code")))
         key = F.coalesce(F.col(c).cast("string"), F.lit(null_text))
-        out = join_dictionary(out, d, key == F.col(f"_v_{c}")).drop(f"_v_{c}")
+        out = join_dictionary(out, d, key == F.col(f"_v_{c}"), sizes.get((c, "code"), 0)).drop(f"_v_{c}")
     for c in counted:
         d = (encodings.where((F.col("column") == c) & (F.col("kind") == "count"))
              .select(F.col("value").alias(f"_v_{c}"), F.col("count").alias(f"{c}_freq")))
-        out = join_dictionary(out, d, F.col(c).cast("string") == F.col(f"_v_{c}")).drop(f"_v_{c}")
+        out = join_dictionary(out, d, F.col(c).cast("string") == F.col(f"_v_{c}"), sizes.get((c, "count"), 0)).drop(f"_v_{c}")
     return out
 
 

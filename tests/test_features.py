@@ -82,3 +82,17 @@ def test_label_codes_follow_code_point_order(spark):
     expected = {i: ordered.index(v) for i, v in enumerate(values)}
     expected[100] = ordered.index("nan")
     assert got == expected
+
+
+def test_small_dictionaries_do_not_shuffle_the_rows(spark):
+    """Most rows share a few values, so a shuffle by value would send them to a few tasks."""
+    rows = spark.range(1000).selectExpr("id", "if(id % 10 = 0, 'b', 'a') as kind")
+    encodings = fe.fit_encodings(rows, ["kind"], ["kind"]).localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        coded = fe.apply_encodings(rows, encodings, ["kind"], ["kind"])
+        assert "SortMergeJoin" not in coded._jdf.queryExecution().executedPlan().toString()
+        assert {(r.kind, r.kind_code, r.kind_freq) for r in coded.collect()} == {("a", 0, 900), ("b", 1, 100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
