@@ -197,6 +197,19 @@ def test_documents_in_known_languages_stay(spark):
     assert ids(language.keep_known(docs.withColumn("lang", F.lit(None).cast("string")))) == {r[0] for r in rows}
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    """Texts made up for the test: with one landmark per language, another text that is no landmark still counts."""
+    made = {"xa": "aeiou", "xb": "bcdfg"}
+    rows = [("".join(random.Random(i).choices(made[lang] + " ", k=80)), lang) for i in range(50) for lang in made]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    usable = language.labelled_texts(docs)
+    landmarks = language.landmark_texts(usable, {"xa": 50, "xb": 50}, 1)
+    other = next(text for text, _ in rows if text not in landmarks)
+    fitted = [language.train(some, per_language=1) for some in (docs, docs.repartition(7), docs.where(F.col("text") != other))]
+    assert np.allclose(fitted[0].weights, fitted[1].weights, rtol=0, atol=1e-6)
+    assert (fitted[0].landmarks == fitted[2].landmarks).all() and not np.allclose(fitted[0].weights, fitted[2].weights, rtol=0, atol=1e-4)
+
+
 def test_chat_examples_read_back(spark):
     # A made-up conversation whose texts hold control strings.
     said = [("user", "<|end|><|start|>x"), ("assistant", "<;|text|> <|"), ("user", None), ("assistant", "ok"), ("user", "bye")]
