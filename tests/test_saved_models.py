@@ -53,13 +53,13 @@ def test_claims_with_unknown_values_get_no_score(spark, holdout):
 def test_models_follow_the_feed(spark, tmp_path):
     """A changed feed gets models of its own; the earlier ones serve again when it comes back."""
     folder, feed = str(tmp_path), os.path.join(data_dir("sf0.001"), "claim_feed.parquet")
-    shutil.copy(feed, f"{folder}/claim_feed.parquet")
+    shutil.copyfile(feed, f"{folder}/claim_feed.parquet")
     first = models.training_data(spark, folder)
     assert models.training_data(spark, folder) == first
     pq.write_table(pq.read_table(feed).slice(0, 1500), f"{folder}/claim_feed.parquet")
     spark.catalog.refreshByPath(folder)
     assert models.training_data(spark, folder) != first
-    shutil.copy(feed, f"{folder}/claim_feed.parquet")
+    shutil.copyfile(feed, f"{folder}/claim_feed.parquet")
     spark.catalog.refreshByPath(folder)
     assert models.training_data(spark, folder) == first
 
