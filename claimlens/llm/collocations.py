@@ -3,9 +3,10 @@
 Counting every phrase of up to five words would shuffle several rows per word of the corpus.
 A sample tells which phrases are worth counting: those that are common in it, and the phrases
 just beyond (themselves rare in it, but not their parts without the first or the last word).
-One pass over all documents counts both.  A phrase just beyond that turns out to be common
-after all opens up longer phrases that the pass has not counted; further passes count those,
-until nothing new is found.  So the result is exact whatever the sample holds.
+One pass over all documents counts both.  Some phrases just beyond turn out to be common after
+all: the sample missed them.  Every common phrase that this pass has not counted holds a missed
+one, so a second pass counts the phrases around these, and the result is exact whatever the
+sample holds.
 
 The common phrases of the sample travel to the tasks as bits of a table whose size is bounded.
 Two phrases may share a bit; then some phrases are counted that need not be.
@@ -70,11 +71,12 @@ class Words:
     def hashes(self, strings: pa.StringArray) -> np.ndarray:
         return pd.util.hash_array(strings.to_numpy(zero_copy_only=False).astype(object))
 
-    def phrases(self, longest: int, opens=None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: (length, words at which a phrase starts, numbers of these phrases, a
-        mark for each number).
+    def phrases(self, longest: int, opens=None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: (length, words at which a phrase starts, numbers of these phrases, and
+        for each number a word at which it starts, and a mark).
 
-        ``opens(marks)`` tells which phrases may be part of a longer one; if not given, all may.
+        ``opens(example, marks)`` of the last two tells which phrases may be part of a longer
+        one; if not given, all may.
         """
         word_hash = self.hashes(self.words)
         at = np.arange(len(self.word))
@@ -83,9 +85,11 @@ class Words:
             number, different = pd.factorize(key)
             marks = np.empty(len(different), np.uint64)
             marks[number] = (mark + word_hash[self.word[at + length - 1]]) * MIX
-            yield length, at, number, marks
+            example = np.empty(len(different), np.int64)
+            example[number] = at
+            yield length, at, number, example, marks
             phrase = np.full(len(self.word) + 1, -1)                 # the phrase that starts at each word
-            going = np.ones(len(at), bool) if opens is None else opens(marks)[number]
+            going = np.ones(len(at), bool) if opens is None else opens(example, marks)[number]
             phrase[at[going]] = number[going]
             at = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0))
             at = at[at + length < len(self.word)]
@@ -112,7 +116,7 @@ def sampled_marks(docs: DataFrame, least: int) -> DataFrame:
     """(mark) of the phrases that occur at least ``least`` times in ``docs``."""
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in slices(batches):
-            for _, _, number, mark in words.phrases(LONGEST):
+            for _, _, number, _, mark in words.phrases(LONGEST):
                 yield pa.record_batch({"mark": mark.view(np.int64), "n": np.bincount(number, minlength=len(mark))})
 
     return (docs.mapInArrow(marks, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
@@ -130,67 +134,83 @@ def bit_table(marks: DataFrame, bits: int) -> np.ndarray:
     return table.reshape(-1)
 
 
-def count_phrases(docs: DataFrame, table: np.ndarray, counted: np.ndarray | None) -> DataFrame:
+def count_phrases(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """(lang, phrase, mark, n): partial counts of phrases in all documents.
 
     Phrases in ``table`` are counted by their text (mark is null).  Those just beyond, whose
     parts without the last and without the first word are in ``table``, are counted by their
-    mark alone (lang and phrase are null): there are many of them, and few are common.  What an
-    earlier pass with table ``counted`` has counted in the same way is left out.  The first
-    pass also counts all words of a language, as phrase "".
+    mark alone (lang and phrase are null): there are many of them, and few are common.  All
+    words of a language are counted as phrase "".
     """
-    sent = docs.sparkSession.sparkContext.broadcast((table, counted))
+    sent = docs.sparkSession.sparkContext.broadcast(table)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counted = sent.value
+        table = sent.value
         for words in slices(batches):
-            def rows(n: np.ndarray, lang=None, phrase=None, mark=None) -> pa.RecordBatch:
-                return pa.record_batch([
-                    pa.nulls(len(n), pa.string()) if lang is None else words.langs.take(pa.array(lang)),
-                    pa.nulls(len(n), pa.string()) if phrase is None else phrase,
-                    pa.nulls(len(n), pa.int64()) if mark is None else pa.array(mark.view(np.int64)),
-                    pa.array(n)], ["lang", "phrase", "mark", "n"])
-
-            if counted is None:
-                n = np.bincount(words.lang, minlength=len(words.langs))
-                yield rows(n, np.arange(len(n)), pa.array([""] * len(n), pa.string()))
-            # Whether the earlier pass looked for longer phrases from each word on.
-            opened = np.full(len(words.word) + 1, counted is not None)
-            for length, at, number, marks in words.phrases(LONGEST, lambda marks: is_marked(table, marks)):
-                example = np.empty(len(marks), np.int64)
-                example[number] = at
-                n = np.bincount(number, minlength=len(marks))
-                marked, met = is_marked(table, marks), opened[example] & opened[example + 1]
-                met_marked = met & is_marked(counted, marks) if counted is not None else met
-                text, beyond = np.flatnonzero(marked & ~met_marked), np.flatnonzero(~marked & ~met)
-                yield rows(n[text], words.lang[example[text]], words.texts(example[text], length))
-                yield rows(n[beyond], mark=marks[beyond])
-                opened = np.zeros(len(opened), bool)
-                opened[at] = met_marked[number]
+            n = np.bincount(words.lang, minlength=len(words.langs))
+            yield phrase_counts(words.langs, pa.array([""] * len(n), pa.string()), n)
+            for length, _, number, example, marks in words.phrases(LONGEST, lambda _, marks: is_marked(table, marks)):
+                n, known = np.bincount(number, minlength=len(marks)), is_marked(table, marks)
+                yield phrase_counts(words.langs.take(pa.array(words.lang[example[known]])), words.texts(example[known], length), n[known])
+                beyond = pa.nulls(int((~known).sum()), pa.string())
+                yield phrase_counts(beyond, beyond, n[~known], marks[~known])
 
     return docs.mapInArrow(counts, "lang string, phrase string, mark long, n long")
 
 
-def common_phrases(docs: DataFrame, least: int = 100, sample: float = SAMPLE) -> DataFrame:
-    """(lang, phrase, n) of all phrases of up to five words with at least ``least`` occurrences
-    in a language, and the number of all its words as phrase "".
+def phrase_counts(lang: pa.Array, phrase: pa.Array, n: np.ndarray, mark: np.ndarray | None = None) -> pa.RecordBatch:
+    marks = pa.nulls(len(n), pa.int64()) if mark is None else pa.array(mark.view(np.int64))
+    return pa.record_batch([lang, phrase, marks, pa.array(n)], ["lang", "phrase", "mark", "n"])
+
+
+def count_around(docs: DataFrame, table: np.ndarray, missed: np.ndarray) -> DataFrame:
+    """(lang, phrase, mark, n): partial counts of the phrases that are in ``missed`` or hold one
+    that is, in all documents; mark is null.
 
-    Passes over ``docs`` go on until no phrase just beyond the counted ones is common.
+    A common phrase that holds no missed one is in ``table``, so others need not be extended.
     """
+    sent = docs.sparkSession.sparkContext.broadcast((table, missed))
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, missed = sent.value
+        for words in slices(batches):
+            holds = np.zeros(len(words.word) + 1, bool)      # whether the phrase from each word on holds a missed one
+
+            def opens(example: np.ndarray, marks: np.ndarray) -> np.ndarray:
+                return holds[example] | is_marked(table, marks)
+
+            for length, at, number, example, marks in words.phrases(LONGEST, opens):
+                held = is_marked(missed, marks) | holds[example] | holds[example + 1]
+                n = np.bincount(number, minlength=len(marks))[held]
+                yield phrase_counts(words.langs.take(pa.array(words.lang[example[held]])), words.texts(example[held], length), n)
+                holds = np.zeros(len(holds), bool)
+                holds[at] = held[number]
+
+    return docs.mapInArrow(counts, "lang string, phrase string, mark long, n long")
+
+
+def common_phrases(docs: DataFrame, least: int = 100, sample: float = SAMPLE) -> DataFrame:
+    """(lang, phrase, n) of all phrases of up to five words with at least ``least`` occurrences
+    in a language, and the number of all its words as phrase ""."""
     ship_package(docs.sparkSession)
     docs = docs.select("text", "lang")
     proposed = stored(sampled_marks(docs.sample(sample, seed=1), max(1, int(least * sample / 2))), "proposed-phrases")
     wanted = BITS_PER_PHRASE * proposed.count()
     bits = min(MOST_BITS, max(FEWEST_BITS, 1 << wanted.bit_length()))
-    table, counted, passes = bit_table(proposed, bits), None, []
-    while True:
-        found = (count_phrases(docs, table, counted).groupBy("lang", "phrase", "mark").agg(F.sum("n").alias("n"))
-                 .where((F.col("n") >= least) | (F.col("phrase") == "")))
-        passes.append(stored(found, "common-phrases"))
-        missed = passes[-1].where(F.col("mark").isNotNull()).select("mark")
-        if missed.isEmpty():
-            return reduce(DataFrame.union, passes).where(F.col("mark").isNull()).select("lang", "phrase", "n")
-        table, counted = table | bit_table(missed, bits), table
+
+    def common(counts: DataFrame) -> DataFrame:
+        return stored(counts.groupBy("lang", "phrase", "mark").agg(F.sum("n").alias("n"))
+                      .where((F.col("n") >= least) | (F.col("phrase") == "")), "common-phrases")
+
+    table = bit_table(proposed, bits)
+    found = common(count_phrases(docs, table))
+    missed = found.where(F.col("mark").isNotNull()).select("mark")
+    found = found.where(F.col("mark").isNull()).select("lang", "phrase", "n")
+    if missed.isEmpty():
+        return found
+    around = common(count_around(docs, table, bit_table(missed, bits))).select("lang", "phrase", "n")
+    # Where marks share a bit, both passes may have counted a phrase, each time all its occurrences.
+    return found.union(around).groupBy("lang", "phrase").agg(F.max("n").alias("n"))
 
 
 def cohesion(a: str, n: str, l: str, r: str) -> Column:

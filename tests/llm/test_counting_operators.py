@@ -114,13 +114,23 @@ def phrase_rows():
     return rows + [(1, None, "en"), (1, "", "fr"), (None, "new york city hall. " * 40, "en"), (7, "aa " * 2000, "de")]
 
 
-@pytest.mark.parametrize("sample", [0.2, 1e-9])          # the second proposes nothing, so every pass finds more
+@pytest.mark.parametrize("sample", [0.2, 1e-9])          # the second proposes nothing, so the first pass misses most
 def test_collocations_equal_counting_everything(spark, sample):
     rows = phrase_rows()
     found = collocations.collocations(docs_of(spark, rows), least=12, top=150, sample=sample)
     assert sorted(tuple(r) for r in found.collect()) == expected_collocations(rows, 12, 150)
 
 
+def test_collocations_need_two_passes_at_most(spark, monkeypatch):
+    """However little the sample tells, the documents are counted twice and no more."""
+    written, stored = [], collocations.stored
+    monkeypatch.setattr(collocations, "stored", lambda df, name: written.append(name) or stored(df, name))
+    rows = phrase_rows()
+    found = collocations.collocations(docs_of(spark, rows), least=12, top=150, sample=1e-9)
+    assert sorted(tuple(r) for r in found.collect()) == expected_collocations(rows, 12, 150)
+    assert written.count("common-phrases") == 2
+
+
 def test_collocations_with_crowded_marks(spark, monkeypatch):
     """Phrases that share bits only cause more counting."""
     monkeypatch.setattr(collocations, "FEWEST_BITS", collocations.BITS_PER_ROW)
