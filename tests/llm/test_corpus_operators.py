@@ -52,6 +52,18 @@ def test_bpe_equals_merging_in_rank_order():
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == known.encode_ordinary(text)
 
 
+def test_bpe_encodes_new_words_together():
+    """Words of many lengths, made up for the test: one by one or all at once, and few leave a trace besides their ids."""
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choice("abetionß") for _ in range(rng.randint(1, 24))) for _ in range(200)) for _ in range(20)]
+    encoder = bpe.BytePairEncoder(bpe.read_ranks())
+    together = encoder.encode_all(["", *texts, ""])
+    assert encoder.fits.cache_info().currsize == 0
+    encoder.words.clear()
+    assert together == [b"", *[b"".join(np.array(encoder.encode_word(w.encode().decode("latin-1")), np.int32).tobytes()
+                                        for w in encoder.split(text)) for text in texts], b""]
+
+
 def test_bpe_round_trip(spark, docs):
     ids = docs.select("text", bpe.encode(spark, F.col("text")).alias("ids"))
     for r in ids.withColumn("back", bpe.decode(spark, F.col("ids"))).collect():
