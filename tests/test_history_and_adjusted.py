@@ -41,6 +41,19 @@ def test_history_of_a_key_with_many_rows(spark):
     assert all(a.valid_to == b.valid_from for a, b in zip(found, found[1:])) and found[-1].valid_to is None
 
 
+def test_history_shuffles_whole_records_once(spark, capsys):
+    feed = read_claim_feed(spark, data_dir("sf0.01"))
+    versions(feed, "policy_no", "landed_at", ["feed_file", "line_no"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_history_does_not_depend_on_how_keys_are_spread(spark):
+    """Keys with many rows, taken month by month, get the same versions as all others."""
+    feed = read_claim_feed(spark, data_dir("odd"))
+    whole, spread = (versions(feed, "policy_no", "landed_at", ["feed_file", "line_no"], many_rows=n) for n in (10_000, 1))
+    assert whole.exceptAll(spread).count() == 0 and spread.exceptAll(whole).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_low_income_audit_matches_sql(spark, folder):
     got = revisions.low_income_repudiation_audit(spark, data_dir(folder)).toPandas()
