@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.session import ensure_checkpoint_dir, shared_root
+from claimlens.session import ensure_checkpoint_dir, stored
 from claimlens.sources.tables import read_table
 
+__all__ = ["BLANKS", "LOWER", "UPPER", "WORD_BREAK", "cut", "documents", "lower_ascii", "stored"]
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"          # the characters that separate words
@@ -29,15 +29,3 @@ def cut(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint on storage that all executors share."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a side table and read it back, so that later steps do not work it out again.
-
-    Spark then knows its size in bytes and broadcasts it only when it is below
-    ``spark.sql.autoBroadcastJoinThreshold``; above that it plans a shuffled join.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/claimlens/side/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
