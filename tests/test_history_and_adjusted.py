@@ -41,16 +41,25 @@ def test_history_of_a_key_with_many_rows(spark):
     assert all(a.valid_to == b.valid_from for a, b in zip(found, found[1:])) and found[-1].valid_to is None
 
 
+def records(spark):
+    """Made-up records of 40 keys: some repeated, some equal to the one before, some without a value or a key."""
+    rng = np.random.default_rng(8)
+    rows = [(None if k == 0 else int(k), int(at) * 500_000, int(line), None if v == 0 else f"v{v}", int(w))
+            for k, at, line, v, w in rng.integers(0, [40, 300, 3, 3, 2], (1500, 5))]
+    rows = list({r[:3]: r for r in rows}.values())
+    return (spark.createDataFrame(rows + rows[:200], "k int, s long, line int, v string, w int")
+            .select("k", F.timestamp_seconds("s").alias("at"), "line", "v", "w"))
+
+
 def test_history_shuffles_whole_records_once(spark, capsys):
-    feed = read_claim_feed(spark, data_dir("sf0.01"))
-    versions(feed, "policy_no", "landed_at", ["feed_file", "line_no"]).explain()
+    versions(records(spark), "k", "at", ["line"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
 def test_history_does_not_depend_on_how_keys_are_spread(spark):
     """Keys with many rows, taken month by month, get the same versions as all others."""
-    feed = read_claim_feed(spark, data_dir("odd"))
-    whole, spread = (versions(feed, "policy_no", "landed_at", ["feed_file", "line_no"], many_rows=n) for n in (10_000, 1))
+    rows = records(spark).where("k is not null")
+    whole, spread = (versions(rows, "k", "at", ["line"], many_rows=n) for n in (10_000, 35))
     assert whole.exceptAll(spread).count() == 0 and spread.exceptAll(whole).count() == 0
 
 
